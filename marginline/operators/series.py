@@ -12,9 +12,9 @@ from marginline.operators.trailing import Trailing, trailing_means, trailing_spe
 WIDTHS = (5, 3)
 
 # A team's series runs over seasons (post-season included) in this order.
-GAME_ORDER = [F.col("season"), F.col("week"), F.col("game_id")]
+GAME_ORDER = ["season", "week", "game_id"]
 # Order prefix used to number a team's games without one task per team.
-GAME_BLOCK = [F.col("season"), F.col("week")]
+GAME_BLOCK = ["season", "week"]
 
 
 def team_trailing(

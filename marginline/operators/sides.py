@@ -1,10 +1,9 @@
 """Home and away sides of a game.
 
-Team statistics are computed per game with home/away masks instead of per (game, team)
-followed by joins: drives and game headers are both hash-partitioned by ``game_id``, so
-joining them on ``game_id`` and aggregating by ``game_id`` needs no further shuffle.
-The long form (one row per team and game) is then an ``inline`` of two structs per game,
-again without a shuffle.
+Team statistics are aggregated per (game_id, team) from drives, which are already
+hash-partitioned by ``game_id``, so the aggregation needs no exchange of its own. Sides are then
+attached with small left joins at team-game grain (one row per team and game, a bounded number per
+game), so a hot team never concentrates in one task.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginline.operators.rollups import QUARTERS, defense_metrics, game_metrics, quarter_pivot_metrics
+from marginline.operators.rollups import QUARTERS, defense_sacks_ints, game_metrics, quarter_pivot_metrics
 
 SIDES = ("home", "away")
 OTHER = {"home": "away", "away": "home"}
@@ -73,27 +72,17 @@ def team_games(games: DataFrame) -> DataFrame:
     return games.select(F.inline(F.array(side("home"), side("away"))))
 
 
-def game_side_stats(
-    drives: DataFrame, def_drives: DataFrame, games: DataFrame, quarters: Sequence[int] = QUARTERS
-) -> DataFrame:
-    """Per game, every team metric for each side, named ``<side>__<metric>``.
+def team_box(drives: DataFrame, names: Sequence[str] | None = None, quarters: Sequence[int] = QUARTERS) -> DataFrame:
+    """Per (game_id, team) own offensive box score: game totals, per-drive rates and quarter pivots.
 
-    A side's metrics come from drives whose posteam (or defteam, for defence) equals that
-    side's team code exactly. A side without drives gets NULLs. Games without any drive
-    are absent here; callers left-join onto the game header.
+    Drives are hash-partitioned by game_id, which already clusters (game_id, team), so this
+    aggregation adds no exchange. ``names`` restricts the metrics (default: all of them); the
+    optimizer also drops any aggregate that a later projection does not read.
     """
-    teams = games.select("game_id", "home_team", "away_team")
-    offence: list[Column] = []
-    defence: list[Column] = []
-    for s in SIDES:
-        mask = F.col("posteam") == F.col(f"{s}_team")
-        metrics = {**game_metrics(mask), **quarter_pivot_metrics(QUARTER_PIVOTED, quarters, mask)}
-        offence += [c.alias(f"{s}__{n}") for n, c in metrics.items()]
-        dmask = F.col("defteam") == F.col(f"{s}_team")
-        defence += [c.alias(f"{s}__{n}") for n, c in defense_metrics(dmask).items()]
-    off = drives.join(teams, "game_id").groupBy("game_id").agg(*offence)
-    de = def_drives.join(teams, "game_id").groupBy("game_id").agg(*defence)
-    return off.join(de, "game_id", "full")
+    metrics = {**game_metrics(), **quarter_pivot_metrics(QUARTER_PIVOTED, quarters)}
+    if names is not None:
+        metrics = {n: metrics[n] for n in names}
+    return drives.groupBy("game_id", F.col("posteam").alias("team")).agg(*[c.alias(n) for n, c in metrics.items()])
 
 
 def box_score_names(quarters: Sequence[int] = QUARTERS) -> list[str]:
@@ -101,37 +90,37 @@ def box_score_names(quarters: Sequence[int] = QUARTERS) -> list[str]:
     return list(game_metrics().keys()) + list(quarter_pivot_metrics(QUARTER_PIVOTED, quarters).keys())
 
 
-DEFENCE_NAMES = list(defense_metrics().keys())
+DEFENCE_NAMES = ["total_sacks", "avg_sacks_per_drive", "total_ints", "avg_ints_per_drive"]
 
 
-def team_game_stats(games: DataFrame, side_stats: DataFrame, quarters: Sequence[int] = QUARTERS) -> DataFrame:
+def team_game_stats(
+    games: DataFrame,
+    drives: DataFrame,
+    def_drives: DataFrame,
+    names: Sequence[str] | None = None,
+    allowed_names: Sequence[str] | None = None,
+    quarters: Sequence[int] = QUARTERS,
+) -> DataFrame:
     """The central long table: one row per team and game (two per game, from ``team_games``).
 
-    Holds the team's own box score, the opponent's offensive box score as ``<metric>_allowed``,
-    and the defensive sacks and interceptions. A game without statistics still has both rows.
+    Holds the team's own box score, its defensive sacks and interceptions, and the opponent's
+    offensive box score as ``<metric>_allowed``. A game without statistics still has both rows,
+    with NULL metrics. ``names`` and ``allowed_names`` restrict the own and allowed metrics.
     """
-    names = box_score_names(quarters)
-    g = games.join(side_stats, "game_id", "left")
-
-    def side(s: str) -> Column:
-        o = OTHER[s]
-        fields = [
-            F.col("game_id").alias("game_id"),
-            F.col(f"{s}_team").alias("team"),
-            F.lit(s).alias("side"),
-            F.col(f"{o}_team").alias("opponent"),
-            F.col("season").alias("season"),
-            F.col("week").alias("week"),
-            F.col(f"{s}_score").alias("points"),
-            F.col(f"{o}_score").alias("points_allowed"),
-            (F.col(f"{s}_score") - F.col(f"{o}_score")).alias("margin"),
-        ]
-        fields += [F.col(f"{s}__{n}").alias(n) for n in names]
-        fields += [F.col(f"{s}__{n}").alias(n) for n in DEFENCE_NAMES]
-        fields += [F.col(f"{o}__{n}").alias(f"{n}_allowed") for n in names]
-        return F.struct(*fields)
-
-    return g.select(F.inline(F.array(side("home"), side("away"))))
+    own_names = list(names) if names is not None else box_score_names(quarters)
+    opp_names = list(allowed_names) if allowed_names is not None else own_names
+    box = team_box(drives, sorted(set(own_names) | set(opp_names)), quarters)
+    own = box.select("game_id", "team", *own_names)
+    opp = box.select(
+        "game_id", F.col("team").alias("opponent"), *[F.col(n).alias(f"{n}_allowed") for n in opp_names]
+    )
+    de = defense_sacks_ints(def_drives)
+    return (
+        team_games(games)
+        .join(own, ["game_id", "team"], "left")
+        .join(de, ["game_id", "team"], "left")
+        .join(opp, ["game_id", "opponent"], "left")
+    )
 
 
 GAME_BOX_METRICS = [
@@ -140,11 +129,26 @@ GAME_BOX_METRICS = [
 ]
 
 
-def game_box_score(games: DataFrame, side_stats: DataFrame, metrics: Sequence[str] = GAME_BOX_METRICS) -> DataFrame:
+def _side_join(games: DataFrame, stats: DataFrame, side: str, renames: dict[str, str]) -> DataFrame:
+    s = stats.select(
+        "game_id", F.col("team").alias(f"{side}_team"), *[F.col(c).alias(out) for c, out in renames.items()]
+    )
+    return games.join(s, ["game_id", f"{side}_team"], "left")
+
+
+def game_box_score(
+    games: DataFrame, drives: DataFrame, def_drives: DataFrame, metrics: Sequence[str] = GAME_BOX_METRICS
+) -> DataFrame:
     """One row per game with each side's box score beside the other's, in wide names."""
-    g = games.select("game_id").join(side_stats, "game_id", "left")
-    cols = [F.col(f"{s}__{m}").alias(wide_name(m, s)) for s in SIDES for m in metrics]
-    return g.select("game_id", *cols)
+    offence = [m for m in metrics if m not in DEFENCE_NAMES]
+    defence = [m for m in metrics if m in DEFENCE_NAMES]
+    box = team_box(drives, offence)
+    de = defense_sacks_ints(def_drives)
+    g = games.select("game_id", "home_team", "away_team")
+    for s in SIDES:
+        g = _side_join(g, box, s, {m: wide_name(m, s) for m in offence})
+        g = _side_join(g, de, s, {m: wide_name(m, s) for m in defence})
+    return g.select("game_id", *[wide_name(m, s) for s in SIDES for m in metrics])
 
 
 YARDS_ALLOWED_METRICS = [
@@ -155,16 +159,22 @@ FIRST_DOWNS_ALLOWED_METRICS = [
 ]
 
 
-def allowed(games: DataFrame, side_stats: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Per game, what each side's defence allowed: the other side's offensive values."""
-    g = games.select("game_id").join(side_stats, "game_id", "left")
-    cols = [F.col(f"{OTHER[s]}__{m}").alias(wide_name(m, s, allowed=True)) for s in SIDES for m in metrics]
-    return g.select("game_id", *cols)
+def allowed(games: DataFrame, drives: DataFrame, metrics: Sequence[str], source: str = "opponent") -> DataFrame:
+    """Per game, what each side's defence allowed: the other side's offensive values.
+
+    ``source="self"`` reads the side's own offence instead (a same-team variant kept for comparison).
+    """
+    box = team_box(drives, list(metrics))
+    g = games.select("game_id", "home_team", "away_team")
+    for s in SIDES:
+        other = OTHER[s] if source == "opponent" else s
+        g = _side_join(g, box, other, {m: wide_name(m, s, allowed=True) for m in metrics})
+    return g.select("game_id", *[wide_name(m, s, allowed=True) for s in SIDES for m in metrics])
 
 
-def yards_allowed(games: DataFrame, side_stats: DataFrame) -> DataFrame:
-    return allowed(games, side_stats, YARDS_ALLOWED_METRICS)
+def yards_allowed(games: DataFrame, drives: DataFrame) -> DataFrame:
+    return allowed(games, drives, YARDS_ALLOWED_METRICS)
 
 
-def first_downs_allowed(games: DataFrame, side_stats: DataFrame) -> DataFrame:
-    return allowed(games, side_stats, FIRST_DOWNS_ALLOWED_METRICS)
+def first_downs_allowed(games: DataFrame, drives: DataFrame, source: str = "opponent") -> DataFrame:
+    return allowed(games, drives, FIRST_DOWNS_ALLOWED_METRICS, source)

@@ -26,13 +26,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginline.functions.expressions import nan_to_null
+from marginline.functions.expressions import col, nan_to_null
 
 _POS, _OFFSET, _CHUNK, _HALO = "_series_pos", "_block_offset", "_series_chunk", "_series_halo"
 
 
 def series_position(
-    df: DataFrame, entity: Sequence[str], block: Sequence[Column], order: Sequence[Column]
+    df: DataFrame, entity: Sequence[str], block: Sequence[str | Column], order: Sequence[str | Column]
 ) -> DataFrame:
     """Add ``_series_pos``, the 0-based position of each row in its entity's series.
 
@@ -40,7 +40,7 @@ def series_position(
     same as sorting by ``order``. Block values may be NULL (sorted first).
     """
     block_names = [f"_block_{i}" for i in range(len(block))]
-    keyed = df.select("*", *[b.alias(n) for b, n in zip(block, block_names)])
+    keyed = df.select("*", *[col(b).alias(n) for b, n in zip(block, block_names)])
     counts = keyed.groupBy(*entity, *block_names).count()
     before = Window.partitionBy(*entity).orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -48,7 +48,7 @@ def series_position(
     )
     cond = [keyed[c].eqNullSafe(offsets[c]) for c in [*entity, *block_names]]
     joined = keyed.join(offsets, cond, "inner").select(keyed["*"], offsets[_OFFSET])
-    within = Window.partitionBy(*entity, *block_names).orderBy(*order)
+    within = Window.partitionBy(*entity, *block_names).orderBy(*[col(o) for o in order])
     return joined.select(
         *[c for c in df.columns],
         (F.col(_OFFSET) + F.row_number().over(within) - F.lit(1)).alias(_POS),
@@ -73,9 +73,9 @@ class Trailing:
 def trailing_means(
     df: DataFrame,
     entity: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str | Column],
     specs: Sequence[Trailing],
-    block: Sequence[Column] | None = None,
+    block: Sequence[str | Column] | None = None,
     chunk_rows: int = 1024,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
@@ -92,11 +92,10 @@ def trailing_means(
         raise ValueError("chunk_rows must be at least the widest frame")
     keep = list(keep) if keep is not None else list(df.columns)
     needed = sorted({s.value for s in specs} | {s.weight for s in specs if s.weight})
-    carried = list(dict.fromkeys([*keep, *entity, *[c for c in needed if c in df.columns]]))
-    base = df.select(*carried)
     if block is None:
         block = order[:1]
-    pos = series_position(base, entity, block, order)
+    # Column pruning is left to the optimizer: only keep, entity, order and the values reach the scan.
+    pos = series_position(df, entity, block, order)
 
     chunk = F.floor(F.col(_POS) / F.lit(chunk_rows))
     in_halo = (F.col(_POS) % F.lit(chunk_rows)) >= F.lit(chunk_rows - n_max)

@@ -40,14 +40,10 @@ class PlayTables:
     def defense_drives(self) -> DataFrame:
         return rollups.defense_drives(self.plays)
 
-    @cached_property
-    def side_stats(self) -> DataFrame:
-        return sides.game_side_stats(self.drives, self.defense_drives, self.games)
-
     @cached_property
     def team_games(self) -> DataFrame:
         return sides.team_games(self.games)
 
-    @cached_property
-    def team_stats(self) -> DataFrame:
-        return sides.team_game_stats(self.games, self.side_stats)
+    def team_stats(self, names=None, allowed_names=None) -> DataFrame:
+        """Team-game statistics restricted to the named own and allowed metrics (default: all)."""
+        return sides.team_game_stats(self.games, self.drives, self.defense_drives, names, allowed_names)
