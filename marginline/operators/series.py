@@ -39,13 +39,25 @@ def pair_sides(team_rows: DataFrame, columns: Mapping[str, Mapping[str, str]]) -
     """One row per game from its two team rows.
 
     ``columns`` maps each team-row column to ``{"home": name, "away": name}``, the output names
-    for the two sides. One aggregation by game_id replaces a self-join.
+    for the two sides. Each side's columns travel as one struct through a single aggregation by
+    game_id (two rows per game), which replaces a self-join and keeps the aggregate narrow
+    however many columns are paired.
     """
-    aggs: list[Column] = []
-    for src, names in columns.items():
-        for side, out in names.items():
-            aggs.append(F.max(F.when(F.col("side") == F.lit(side), F.col(src))).alias(out))
-    return team_rows.groupBy("game_id").agg(*aggs)
+    srcs = list(columns)
+    aggs = [
+        F.first(F.when(F.col("side") == F.lit(side), F.struct(*[F.col(c) for c in srcs])), ignorenulls=True).alias(
+            f"_{side}"
+        )
+        for side in ("home", "away")
+    ]
+    paired = team_rows.groupBy("game_id").agg(*aggs)
+    out = [
+        F.col(f"_{side}").getField(src).alias(names[side])
+        for src, names in columns.items()
+        for side in ("home", "away")
+        if side in names
+    ]
+    return paired.select("game_id", *out)
 
 
 def ratios(df: DataFrame, metrics: Sequence[str], short: int = 3, long: int = 5, keep: Sequence[str] = ()) -> DataFrame:
