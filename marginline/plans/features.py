@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginline.operators import features, ratings
-from marginline.plans.form import pregame_form_basic
+from marginline.plans.box_score import HEADER_WITH
+from marginline.plans.form import PREGAME_FORM_BASIC_SQL, pregame_form_basic
 from marginline.plans.inputs import PlayTables
 from marginline.session import work_dir
 from marginline.sources.store import publish_version
@@ -91,3 +92,14 @@ def category_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = features.learn_levels(games.filter(F.col("season").isin(train)), features.CATEGORY_COLUMNS)
     base = games.select("game_id", "season", *features.CATEGORY_COLUMNS)
     return features.one_hot(base, levels)
+
+
+# Reference SQL (DuckDB dialect) for the selection jobs.
+SELECT_GAMES_SQL = f"{HEADER_WITH} SELECT {', '.join(SELECT_COLUMNS)} FROM hdr WHERE season_type = 'REG'"
+SEASON_SPLIT_SQL = f"""{HEADER_WITH}, r AS (SELECT * FROM hdr WHERE season_type = 'REG')
+SELECT game_id, season, CASE WHEN season = (SELECT MAX(season) FROM r) THEN 'test' ELSE 'train' END AS split FROM r"""
+BASIC_FEATURE_SET_SQL = f"""WITH b AS ({PREGAME_FORM_BASIC_SQL}),
+t AS ({HEADER_WITH} SELECT game_id, season_type FROM hdr)
+SELECT b.* FROM b JOIN t USING (game_id) WHERE t.season_type = 'REG'"""
+HOLDOUT_EXCEPT_SQL = f"""WITH a AS ({BASIC_FEATURE_SET_SQL})
+SELECT * FROM a EXCEPT SELECT * FROM a WHERE season < (SELECT MAX(season) FROM a)"""
