@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginline.functions.expressions import clock_seconds, first_non_null, safe_ratio
+from marginline.functions.expressions import CLOCK_PATTERN, clock_seconds, first_non_null
 from marginline.sources.schema import GAME_ATTRIBUTES
 
 QUARTERS = (1, 2, 3, 4, 5)
@@ -93,83 +93,127 @@ def game_header(plays: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 
-def _masked(c: Column, mask: Column | None) -> Column:
-    return c if mask is None else F.when(mask, c)
+# Drive clock text to seconds, as SQL: 60 * M + SS for "M:SS", NULL when missing or malformed.
+CLOCK_SECONDS_SQL = (
+    "CASE WHEN drive_time_of_possession RLIKE '" + CLOCK_PATTERN.replace("\\", "\\\\") + "' THEN "
+    "try_add(try_multiply(try_cast(regexp_extract(drive_time_of_possession, '"
+    + CLOCK_PATTERN.replace("\\", "\\\\") + "', 1) AS INT), 60), "
+    "try_cast(regexp_extract(drive_time_of_possession, '" + CLOCK_PATTERN.replace("\\", "\\\\") + "', 2) AS INT)) END"
+)
+
+# Every team metric is one aggregate over drives: (kind, drive column). Kinds:
+#   sum        sum of the column, NULL when all are NULL
+#   count      number of drives, NULL (not 0) when no drive matches the mask
+#   per_drive  sum divided by the number of drives, drives with a NULL value included
+#   avg        mean of the non-NULL values
+#   time_total summed drive seconds, 0 when no drive has a readable clock
+#   time_avg   mean drive seconds
+GAME_METRIC_SPECS: dict[str, tuple[str, str | None]] = {
+    "off_pass_yards_tot": ("sum", "pass_yards"),
+    "off_rush_yards_tot": ("sum", "rush_yards"),
+    "total_drives": ("count", None),
+    "off_pass_yards_drive_avg": ("per_drive", "pass_yards"),
+    "off_rush_yards_drive_avg": ("per_drive", "rush_yards"),
+    "total_yac": ("sum", "yac"),
+    "yac_drive_avg": ("per_drive", "yac"),
+    "total_time_pos": ("time_total", None),
+    "avg_drive_time_pos": ("time_avg", None),
+    "total_plays": ("sum", "drive_play_count"),
+    "avg_plays_per_drive": ("avg", "drive_play_count"),
+    "total_sacks_allow": ("sum", "sacks"),
+    "avg_sacks_allow_per_drive": ("avg", "sacks"),
+    "total_ints_throw": ("sum", "ints"),
+    "avg_ints_throw_per_drive": ("avg", "ints"),
+    "first_down_tot": ("sum", "drive_first_downs"),
+    "rush_conv_first_down_tot": ("sum", "rush_first_downs"),
+    "pass_conv_first_down_tot": ("sum", "pass_first_downs"),
+    "penalty_conv_first_down_tot": ("sum", "penalty_first_downs"),
+    "first_down_tot_drive_avg": ("per_drive", "drive_first_downs"),
+    "rush_conv_first_down_tot_drive_avg": ("per_drive", "rush_first_downs"),
+    "pass_conv_first_down_tot_drive_avg": ("per_drive", "pass_first_downs"),
+    "penalty_conv_first_down_tot_drive_avg": ("per_drive", "penalty_first_downs"),
+}
+
+# Per team-quarter metrics (names without the quarter suffix).
+QUARTER_METRIC_SPECS: dict[str, tuple[str, str | None]] = {
+    "off_passing_yards": ("sum", "pass_yards"),
+    "off_rushing_yards": ("sum", "rush_yards"),
+    "drive_count": ("count", None),
+    "off_pass_yds_drive_avg": ("per_drive", "pass_yards"),
+    "off_rush_yds_drive_avg": ("per_drive", "rush_yards"),
+    "total_yac": ("sum", "yac"),
+    "yac_drive_avg": ("per_drive", "yac"),
+    "first_downs": ("sum", "drive_first_downs"),
+    "rush_conversions_first_down": ("sum", "rush_first_downs"),
+    "pass_conversions_first_down": ("sum", "pass_first_downs"),
+    "penalty_conversions_first_down": ("sum", "penalty_first_downs"),
+    "first_down_drive_avg": ("per_drive", "drive_first_downs"),
+    "rush_conv_first_down_drive_avg": ("per_drive", "rush_first_downs"),
+    "pass_conv_first_down_drive_avg": ("per_drive", "pass_first_downs"),
+    "penalty_conv_first_down_drive_avg": ("per_drive", "penalty_first_downs"),
+}
+
+DEFENSE_METRIC_SPECS: dict[str, tuple[str, str | None]] = {
+    "total_sacks": ("sum", "sacks"),
+    "avg_sacks_per_drive": ("avg", "sacks"),
+    "total_ints": ("sum", "ints"),
+    "avg_ints_per_drive": ("avg", "ints"),
+}
+
+
+def metric_column(kind: str, source: str | None, mask: str | None = None) -> Column:
+    """One aggregate over the drives selected by the SQL condition ``mask`` (all drives when None).
+
+    Built as SQL text so that a box score of a hundred metrics is parsed in a handful of calls.
+    """
+
+    def m(x: str) -> str:
+        return x if mask is None else f"CASE WHEN {mask} THEN {x} END"
 
+    count = f"sum({m('1')})"
+    if kind == "count":
+        expr = count
+    elif kind == "time_avg":
+        expr = f"avg({m(CLOCK_SECONDS_SQL)})"
+    elif kind == "time_total":
+        # A sum of only unreadable clocks is 0 seconds, not NULL.
+        expr = f"CASE WHEN {count} IS NOT NULL THEN CAST(coalesce(sum({m(CLOCK_SECONDS_SQL)}), 0) AS BIGINT) END"
+    elif kind == "sum":
+        expr = f"sum({m(source)})"
+    elif kind == "avg":
+        expr = f"avg({m(source)})"
+    elif kind == "per_drive":
+        expr = f"try_divide(sum({m(source)}), {count})"
+    else:
+        raise ValueError(kind)
+    return F.expr(expr)
 
-def _drive_count(mask: Column | None) -> Column:
-    # NULL, not 0, when no drive matches: an absent quarter has no count.
-    return F.sum(_masked(F.lit(1), mask))
 
+def _build(specs: dict[str, tuple[str, str | None]], names: Sequence[str] | None, mask: str | None):
+    chosen = specs if names is None else {n: specs[n] for n in names}
+    return {n: metric_column(kind, src, mask) for n, (kind, src) in chosen.items()}
 
-def _sum(name: str, mask: Column | None) -> Column:
-    return F.sum(_masked(F.col(name), mask))
 
+def game_metrics(mask: str | None = None, names: Sequence[str] | None = None) -> dict[str, Column]:
+    """Per team-game totals and rates over the drives selected by ``mask`` (only ``names`` if given)."""
+    return _build(GAME_METRIC_SPECS, names, mask)
 
-def _avg(name: str, mask: Column | None) -> Column:
-    return F.avg(_masked(F.col(name), mask))
 
+def quarter_metrics(mask: str | None = None, names: Sequence[str] | None = None) -> dict[str, Column]:
+    """Per team-quarter values over the drives selected by ``mask`` (names without the quarter)."""
+    return _build(QUARTER_METRIC_SPECS, names, mask)
 
-def _per_drive(name: str, mask: Column | None) -> Column:
-    # Total over all drives, including drives whose value is NULL.
-    return safe_ratio(_sum(name, mask), _drive_count(mask))
 
+def defense_metrics(mask: str | None = None, names: Sequence[str] | None = None) -> dict[str, Column]:
+    return _build(DEFENSE_METRIC_SPECS, names, mask)
 
-def game_metrics(mask: Column | None = None) -> dict[str, Column]:
-    """Per team-game totals and rates over the drives selected by ``mask``."""
-    secs = clock_seconds("drive_time_of_possession")
-    any_drive = _drive_count(mask).isNotNull()
-    return {
-        "off_pass_yards_tot": _sum("pass_yards", mask),
-        "off_rush_yards_tot": _sum("rush_yards", mask),
-        "total_drives": _drive_count(mask),
-        "off_pass_yards_drive_avg": _per_drive("pass_yards", mask),
-        "off_rush_yards_drive_avg": _per_drive("rush_yards", mask),
-        "total_yac": _sum("yac", mask),
-        "yac_drive_avg": _per_drive("yac", mask),
-        # A sum of only unreadable clocks is 0 seconds, not NULL.
-        "total_time_pos": F.when(any_drive, F.coalesce(F.sum(_masked(secs, mask)), F.lit(0)).cast("long")),
-        "avg_drive_time_pos": F.avg(_masked(secs, mask)),
-        "total_plays": _sum("drive_play_count", mask),
-        "avg_plays_per_drive": _avg("drive_play_count", mask),
-        "total_sacks_allow": _sum("sacks", mask),
-        "avg_sacks_allow_per_drive": _avg("sacks", mask),
-        "total_ints_throw": _sum("ints", mask),
-        "avg_ints_throw_per_drive": _avg("ints", mask),
-        "first_down_tot": _sum("drive_first_downs", mask),
-        "rush_conv_first_down_tot": _sum("rush_first_downs", mask),
-        "pass_conv_first_down_tot": _sum("pass_first_downs", mask),
-        "penalty_conv_first_down_tot": _sum("penalty_first_downs", mask),
-        "first_down_tot_drive_avg": _per_drive("drive_first_downs", mask),
-        "rush_conv_first_down_tot_drive_avg": _per_drive("rush_first_downs", mask),
-        "pass_conv_first_down_tot_drive_avg": _per_drive("pass_first_downs", mask),
-        "penalty_conv_first_down_tot_drive_avg": _per_drive("penalty_first_downs", mask),
-    }
-
-
-def quarter_metrics(mask: Column | None = None) -> dict[str, Column]:
-    """Per team-quarter values over the drives selected by ``mask`` (names without the quarter)."""
-    return {
-        "off_passing_yards": _sum("pass_yards", mask),
-        "off_rushing_yards": _sum("rush_yards", mask),
-        "drive_count": _drive_count(mask),
-        "off_pass_yds_drive_avg": _per_drive("pass_yards", mask),
-        "off_rush_yds_drive_avg": _per_drive("rush_yards", mask),
-        "total_yac": _sum("yac", mask),
-        "yac_drive_avg": _per_drive("yac", mask),
-        "first_downs": _sum("drive_first_downs", mask),
-        "rush_conversions_first_down": _sum("rush_first_downs", mask),
-        "pass_conversions_first_down": _sum("pass_first_downs", mask),
-        "penalty_conversions_first_down": _sum("penalty_first_downs", mask),
-        "first_down_drive_avg": _per_drive("drive_first_downs", mask),
-        "rush_conv_first_down_drive_avg": _per_drive("rush_first_downs", mask),
-        "pass_conv_first_down_drive_avg": _per_drive("pass_first_downs", mask),
-        "penalty_conv_first_down_drive_avg": _per_drive("penalty_first_downs", mask),
-    }
+
+def quarter_pivot_names(names: Sequence[str], quarters: Sequence[int] = QUARTERS) -> list[str]:
+    return [f"{name}_qtr_{q}" for name in names for q in quarters]
 
 
 def quarter_pivot_metrics(
-    names: Sequence[str], quarters: Sequence[int] = QUARTERS, mask: Column | None = None
+    names: Sequence[str], quarters: Sequence[int] = QUARTERS, mask: str | None = None
 ) -> dict[str, Column]:
     """``<metric>_qtr_<q>`` for each metric and quarter: a conditional aggregate per quarter.
 
@@ -177,9 +221,10 @@ def quarter_pivot_metrics(
     """
     out: dict[str, Column] = {}
     for name in names:
+        kind, src = QUARTER_METRIC_SPECS[name]
         for q in quarters:
-            qmask = F.col("qtr") == F.lit(q)
-            out[f"{name}_qtr_{q}"] = quarter_metrics(qmask if mask is None else (mask & qmask))[name]
+            qmask = f"qtr = {int(q)}"
+            out[f"{name}_qtr_{q}"] = metric_column(kind, src, qmask if mask is None else f"({mask}) AND {qmask}")
     return out
 
 
@@ -191,50 +236,37 @@ def _by_team(drives: DataFrame, metrics: dict[str, Column], extra_keys: Sequence
     )
 
 
-def _pick(metrics: dict[str, Column], names: Sequence[str]) -> dict[str, Column]:
-    return {n: metrics[n] for n in names}
-
-
 def team_yards(drives: DataFrame) -> DataFrame:
     names = ["off_pass_yards_tot", "off_rush_yards_tot", "total_drives",
              "off_pass_yards_drive_avg", "off_rush_yards_drive_avg"]
-    return _by_team(drives, _pick(game_metrics(), names))
+    return _by_team(drives, game_metrics(names=names))
 
 
 def team_quarter_yards(drives: DataFrame) -> DataFrame:
     names = ["off_passing_yards", "off_rushing_yards", "drive_count",
              "off_pass_yds_drive_avg", "off_rush_yds_drive_avg"]
-    return _by_team(drives, _pick(quarter_metrics(), names), ["qtr"])
+    return _by_team(drives, quarter_metrics(names=names), ["qtr"])
 
 
 def team_yac(drives: DataFrame) -> DataFrame:
-    return _by_team(drives, _pick(game_metrics(), ["total_yac", "yac_drive_avg"]))
+    return _by_team(drives, game_metrics(names=["total_yac", "yac_drive_avg"]))
 
 
 def team_yac_by_quarter(drives: DataFrame) -> DataFrame:
-    return _by_team(drives, _pick(quarter_metrics(), ["total_yac", "yac_drive_avg"]), ["qtr"])
+    return _by_team(drives, quarter_metrics(names=["total_yac", "yac_drive_avg"]), ["qtr"])
 
 
 def time_of_possession(drives: DataFrame) -> DataFrame:
-    return _by_team(drives, _pick(game_metrics(), ["total_time_pos", "avg_drive_time_pos"]))
+    return _by_team(drives, game_metrics(names=["total_time_pos", "avg_drive_time_pos"]))
 
 
 def play_counts(drives: DataFrame) -> DataFrame:
-    return _by_team(drives, _pick(game_metrics(), ["total_plays", "avg_plays_per_drive"]))
+    return _by_team(drives, game_metrics(names=["total_plays", "avg_plays_per_drive"]))
 
 
 def offense_sacks_ints(drives: DataFrame) -> DataFrame:
     names = ["total_sacks_allow", "avg_sacks_allow_per_drive", "total_ints_throw", "avg_ints_throw_per_drive"]
-    return _by_team(drives, _pick(game_metrics(), names))
-
-
-def defense_metrics(mask: Column | None = None) -> dict[str, Column]:
-    return {
-        "total_sacks": _sum("sacks", mask),
-        "avg_sacks_per_drive": _avg("sacks", mask),
-        "total_ints": _sum("ints", mask),
-        "avg_ints_per_drive": _avg("ints", mask),
-    }
+    return _by_team(drives, game_metrics(names=names))
 
 
 def defense_sacks_ints(def_drives: DataFrame) -> DataFrame:
@@ -250,15 +282,14 @@ def first_downs(drives: DataFrame) -> DataFrame:
     names = ["first_down_tot", "rush_conv_first_down_tot", "pass_conv_first_down_tot", "penalty_conv_first_down_tot",
              "first_down_tot_drive_avg", "rush_conv_first_down_tot_drive_avg", "pass_conv_first_down_tot_drive_avg",
              "penalty_conv_first_down_tot_drive_avg"]
-    return _by_team(drives, _pick(game_metrics(), names))
+    return _by_team(drives, game_metrics(names=names))
 
 
 def first_downs_by_quarter(drives: DataFrame) -> DataFrame:
-    m = quarter_metrics()
     names = ["first_downs", "rush_conversions_first_down", "pass_conversions_first_down",
              "penalty_conversions_first_down", "first_down_drive_avg", "rush_conv_first_down_drive_avg",
              "pass_conv_first_down_drive_avg", "penalty_conv_first_down_drive_avg"]
-    return _by_team(drives, _pick(m, names), ["qtr"])
+    return _by_team(drives, quarter_metrics(names=names), ["qtr"])
 
 
 def quarter_pivot_yards(drives: DataFrame, quarters: Sequence[int] = QUARTERS) -> DataFrame:

@@ -44,20 +44,22 @@ def pair_sides(team_rows: DataFrame, columns: Mapping[str, Mapping[str, str]]) -
     however many columns are paired.
     """
     srcs = list(columns)
+    fields = ", ".join(f"{_q(c)}" for c in srcs)
     aggs = [
-        F.first(F.when(F.col("side") == F.lit(side), F.struct(*[F.col(c) for c in srcs])), ignorenulls=True).alias(
-            f"_{side}"
-        )
-        for side in ("home", "away")
+        f"first(CASE WHEN side = '{side}' THEN struct({fields}) END, true) AS _{side}" for side in ("home", "away")
     ]
-    paired = team_rows.groupBy("game_id").agg(*aggs)
+    paired = team_rows.groupBy("game_id").agg(*[F.expr(a) for a in aggs])
     out = [
-        F.col(f"_{side}").getField(src).alias(names[side])
+        f"_{side}.{_q(src)} AS {_q(names[side])}"
         for src, names in columns.items()
         for side in ("home", "away")
         if side in names
     ]
-    return paired.select("game_id", *out)
+    return paired.selectExpr("game_id", *out)
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def ratios(df: DataFrame, metrics: Sequence[str], short: int = 3, long: int = 5, keep: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginline.operators.rollups import QUARTERS, defense_sacks_ints, game_metrics, quarter_pivot_metrics
+from marginline.operators.rollups import (
+    GAME_METRIC_SPECS,
+    QUARTERS,
+    defense_sacks_ints,
+    game_metrics,
+    quarter_pivot_metrics,
+    quarter_pivot_names,
+)
 
 SIDES = ("home", "away")
 OTHER = {"home": "away", "away": "home"}
@@ -76,18 +83,24 @@ def team_box(drives: DataFrame, names: Sequence[str] | None = None, quarters: Se
     """Per (game_id, team) own offensive box score: game totals, per-drive rates and quarter pivots.
 
     Drives are hash-partitioned by game_id, which already clusters (game_id, team), so this
-    aggregation adds no exchange. ``names`` restricts the metrics (default: all of them); the
-    optimizer also drops any aggregate that a later projection does not read.
+    aggregation adds no exchange of its own. ``names`` restricts the metrics (default: all).
     """
-    metrics = {**game_metrics(), **quarter_pivot_metrics(QUARTER_PIVOTED, quarters)}
-    if names is not None:
-        metrics = {n: metrics[n] for n in names}
-    return drives.groupBy("game_id", F.col("posteam").alias("team")).agg(*[c.alias(n) for n, c in metrics.items()])
+    names = list(names) if names is not None else box_score_names(quarters)
+    game = [n for n in names if n in GAME_METRIC_SPECS]
+    pivots: dict[str, list[int]] = {}
+    for n in names:
+        if n not in GAME_METRIC_SPECS:
+            base, q = n.rsplit("_qtr_", 1)
+            pivots.setdefault(base, []).append(int(q))
+    metrics = game_metrics(names=game)
+    for base, qs in pivots.items():
+        metrics.update(quarter_pivot_metrics([base], qs))
+    return drives.groupBy("game_id", F.col("posteam").alias("team")).agg(*[metrics[n].alias(n) for n in names])
 
 
 def box_score_names(quarters: Sequence[int] = QUARTERS) -> list[str]:
-    """Long-form names of every offensive metric in ``game_side_stats``."""
-    return list(game_metrics().keys()) + list(quarter_pivot_metrics(QUARTER_PIVOTED, quarters).keys())
+    """Long-form names of every offensive team-game metric."""
+    return list(GAME_METRIC_SPECS) + quarter_pivot_names(QUARTER_PIVOTED, quarters)
 
 
 DEFENCE_NAMES = ["total_sacks", "avg_sacks_per_drive", "total_ints", "avg_ints_per_drive"]

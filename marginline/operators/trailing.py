@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginline.functions.expressions import col, nan_to_null
+from marginline.functions.expressions import col
 
 _POS, _OFFSET, _CHUNK, _HALO = "_series_pos", "_block_offset", "_series_chunk", "_series_halo"
 
@@ -102,25 +102,35 @@ def trailing_means(
     targets = F.when(in_halo, F.array(chunk, chunk + 1)).otherwise(F.array(chunk))
     expanded = pos.select("*", F.explode(targets).alias(_CHUNK)).withColumn(_HALO, F.col(_CHUNK) != chunk)
 
-    win = Window.partitionBy(*entity, _CHUNK).orderBy(_POS)
-    clean = {c: nan_to_null(F.col(c)) for c in needed}
+    # Expressions are written as SQL text and parsed by Spark in one call per projection, which
+    # keeps plan construction fast however many means are requested. Values and weights are read
+    # with NaN as NULL.
+    clean = {c: f"__v{i}" for i, c in enumerate(needed)}
+    cleaned = expanded.selectExpr(
+        "*", *[f"nanvl(CAST({_q(c)} AS DOUBLE), CAST(NULL AS DOUBLE)) AS {v}" for c, v in clean.items()]
+    )
+    partition = ", ".join(_q(c) for c in [*entity, _CHUNK])
     outs = []
-    for s in specs:
-        frame = win.rowsBetween(-s.n, -1)
-        x = clean[s.value]
-        if s.weight is None:
-            mean = F.avg(x).over(frame)
-            present = F.count(x).over(frame)
+    for spec in specs:
+        frame = f"(PARTITION BY {partition} ORDER BY {_POS} ROWS BETWEEN {spec.n} PRECEDING AND 1 PRECEDING)"
+        x = clean[spec.value]
+        if spec.weight is None:
+            expr = f"CASE WHEN count({x}) OVER {frame} = {spec.n} THEN avg({x}) OVER {frame} END"
         else:
-            k = clean[s.weight]
-            xk = x * k
-            present = F.count(xk).over(frame)
-            mean = F.try_divide(F.sum(xk).over(frame), F.sum(F.when(xk.isNotNull(), k)).over(frame))
-        outs.append(F.when(present == F.lit(s.n), mean).alias(s.output))
-    result = expanded.select(*keep, _HALO, *outs).filter(~F.col(_HALO))
+            k = clean[spec.weight]
+            expr = (
+                f"CASE WHEN count({x} * {k}) OVER {frame} = {spec.n} THEN try_divide(sum({x} * {k}) OVER {frame}, "
+                f"sum(CASE WHEN {x} * {k} IS NOT NULL THEN {k} END) OVER {frame}) END"
+            )
+        outs.append(f"{expr} AS {_q(spec.output)}")
+    result = cleaned.selectExpr(*[_q(c) for c in keep], _HALO, *outs).filter(~F.col(_HALO))
     return result.drop(_HALO)
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def trailing_specs(values: Mapping[str, str | None], widths: Sequence[int], suffix: str = "{n}w_avg") -> list[Trailing]:
     """Specs named ``<value>_<suffix>`` for every value (mapped to its weight, or None) and width."""
     return [
