@@ -303,5 +303,6 @@ def distinct_teams(games: DataFrame) -> DataFrame:
 
 
 def game_count(plays: DataFrame) -> DataFrame:
-    """Number of distinct games in the play table."""
-    return plays.agg(F.count_distinct("game_id").alias("games"))
+    """Number of distinct games in the play table (grouped by game_id first, so the distinct
+    count combines map-side instead of gathering every key in one task)."""
+    return plays.groupBy("game_id").count().agg(F.count("*").alias("games"))

@@ -1,7 +1,8 @@
-"""Shared, lazily built inputs of the play jobs: distinct plays, game headers, drives and side statistics.
+"""Shared, lazily built inputs of the play jobs: distinct possession plays, game headers, drives
+and team-game statistics.
 
-Everything is derived from one pruned scan of plays that is hash-partitioned by game_id, so
-the headers, drives and per-game side statistics of one plan share a single shuffle of plays.
+Drives and every statistic built on them derive from one pruned, filtered shuffle of plays by
+game_id. Game headers aggregate the scan directly and combine map-side.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from marginline.operators import rollups, sides
 from marginline.sources.tables import distinct_plays, scan_table
 
-PLAY_COLUMNS = list(dict.fromkeys(rollups.DRIVE_INPUT_COLUMNS + rollups.HEADER_INPUT_COLUMNS))
-
 
 class PlayTables:
     """Derived play tables of one data folder, built on first use and shared within a plan."""
@@ -25,12 +24,20 @@ class PlayTables:
 
     @cached_property
     def plays(self) -> DataFrame:
-        """Distinct plays with the columns the roll-ups read."""
-        return distinct_plays(scan_table(self.spark, self.data_dir, "plays", PLAY_COLUMNS))
+        """Distinct possession plays with the columns the drive roll-ups read.
+
+        The possession filter and column pruning run before the one shuffle of plays (hash by
+        game_id), which every drive, team-quarter and team-game aggregate then reuses.
+        """
+        scan = scan_table(self.spark, self.data_dir, "plays", rollups.DRIVE_INPUT_COLUMNS)
+        return distinct_plays(rollups.possession_plays(scan))
 
     @cached_property
     def games(self) -> DataFrame:
-        return rollups.game_header(self.plays)
+        """Game headers straight from the scan: a first non-NULL value by play_id is the same with or
+        without re-sent copies, so no de-duplication is needed and the aggregation combines map-side,
+        shuffling one partial row per game and task instead of the plays."""
+        return rollups.game_header(scan_table(self.spark, self.data_dir, "plays", rollups.HEADER_INPUT_COLUMNS))
 
     @cached_property
     def drives(self) -> DataFrame:
