@@ -26,7 +26,7 @@ def make_rows(spark, n_hot=400, seed=7):
 SPECS = [Trailing("x_5", "x", 5), Trailing("x_3", "x", 3), Trailing("wx_5", "x", 5, "k")]
 
 
-def reference(df):
+def single_window(df):
     w = Window.partitionBy("team").orderBy("season", "week", "game_id")
     out = [F.col("team"), F.col("game_id")]
     for s in SPECS:
@@ -45,7 +45,7 @@ def test_chunked_equals_single_window(spark, chunk_rows):
     df = make_rows(spark)
     got = trailing_means(df, ["team"], ["season", "week", "game_id"], SPECS, block=["season", "week"],
                          chunk_rows=chunk_rows, keep=["team", "game_id"])
-    want = reference(df)
+    want = single_window(df)
     g = {(r["team"], r["game_id"]): r for r in got.collect()}
     w = {(r["team"], r["game_id"]): r for r in want.collect()}
     assert g.keys() == w.keys()
