@@ -28,7 +28,7 @@ def validate_plays(spark: SparkSession, data_dir: str, dest: str | None = None)
     """
     dest = dest or work_dir(spark, "play-validation")
     _, bad_path = store.quarantine_plays(scan_table(spark, data_dir, "plays"), dest)
-    return spark.read.parquet(bad_path).select("game_id", "play_id", F.explode("broken_rules").alias("rule"))
+    return store.read_quarantine(spark, bad_path).select("game_id", "play_id", F.explode("broken_rules").alias("rule"))
 
 
 def reconcile_plays_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
