@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginline.llm.text import finish, slices, text_bytes, words
+from marginline.llm.text import alphabet, finish, slices, text_bytes, words
 
 BUCKETS = 1 << 20
 SLICE_BYTES = 1 << 19
@@ -29,6 +29,7 @@ _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[65:91] = _LETTERS[97:123] = _LETTERS[128:] = True
 _SIGNS = ~_LETTERS
 _SIGNS[:33] = _SIGNS[48:58] = False
+WORDS, SIGNS = alphabet(_LETTERS), alphabet(_SIGNS)
 
 
 class GradeModel(NamedTuple):
@@ -38,8 +39,8 @@ class GradeModel(NamedTuple):
 
 def text_features(raw: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """Each text's distinct hashed features: its words, and its runs of signs with how common they are."""
-    word, word_text, _ = words(raw, offsets, _LETTERS)
-    sign, sign_text, _ = words(raw, offsets, _SIGNS)
+    word, word_text, _ = words(raw, offsets, WORDS)
+    sign, sign_text, _ = words(raw, offsets, SIGNS)
     at = np.arange(len(offsets))
     word_bounds, sign_bounds = np.searchsorted(word_text, at), np.searchsorted(sign_text, at)
     out = []

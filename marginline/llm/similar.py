@@ -5,8 +5,8 @@ shingles, and the longer the prefixes, the more of them. A document's prefix is
 its candidates falls. Pairs that share fewer prefix shingles than their lengths demand are never compared.
 
 Documents with equal sets are one node. Large groups of near copies share nearly everything, so comparing all their pairs
-would grow with the square of the group. Each shared shingle therefore first links its documents to one
-of them; once those links have been checked, only pairs that are still unconnected are looked at.
+would grow with the square of the group. Each shared shingle therefore first pairs its documents with one
+of them; once those pairs have been checked, only pairs that are still unconnected are looked at.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginline.llm.components import connected_components
-from marginline.llm.text import finish, shingle_sets, slices, text_bytes
+from marginline.llm.postings import PACKED, bucket_count, pack, packed_rows, shared_keys
+from marginline.llm.text import finish, rolling_shingles, shingle_sets, slices, text_bytes, words
 from marginline.session import work_dir
 
 PERCENT = 75
@@ -28,10 +29,11 @@ SKETCH = 1 << 20
 SKETCH_PARTS = 16
 LONGEST_MATCH = 8
 COMPARE_COST = 50.0  # of one candidate, in prefix shingles
-BUCKET_SHINGLES = 2_000_000
 GROUP_ROWS = 1000
 SMALL_TABLE_ROWS = 1_000_000  # rows of a few numbers each
 TOKEN_BITS = 40
+CENTRES = 4
+STAR_TURNS = 2
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -46,20 +48,16 @@ def node_of(shingles: np.ndarray) -> int:
 
 
 def count_sketch(texts: DataFrame) -> np.ndarray:
-    """How many documents hold a shingle of each of ``SKETCH`` hash cells; an upper estimate for every shingle."""
+    """How often shingles of each of ``SKETCH`` hash cells occur; an upper estimate for every shingle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SKETCH, np.int64)
         for batch in batches:
-            waiting, size = [], 0
-            for found in _sets(batch.column(0)):
-                waiting.append(found)
-                size += len(found)
-                if size > SKETCH:
-                    total += np.bincount((np.concatenate(waiting) & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH)
-                    waiting, size = [], 0
-            if waiting:
-                total += np.bincount((np.concatenate(waiting) & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH)
+            raw, offsets = text_bytes(batch.column(0))
+            for a, b in slices(offsets, 1 << 23):
+                hashes, _, _ = words(raw[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                cells = rolling_shingles(hashes, SHINGLE_WORDS) & np.uint64(SKETCH - 1)
+                total += np.bincount(cells.astype(np.int64), minlength=SKETCH)
         parts = [p.tobytes() for p in np.split(total, SKETCH_PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(parts)], ["part", "counts"])
 
@@ -92,12 +90,11 @@ def prefix(shingles: np.ndarray, excess: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def shared_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Three kinds of rows: ``doc`` (a: document, b: node, n: set size, rest: shingles after the prefix), ``token`` (a:
-    shingle, b: node) for prefix shingles in several nodes, and ``star`` (a, b: nodes, n: prefix shingles by which a, the
-    least node of a shingle, meets b)."""
+    """Two kinds of rows: ``doc`` (a: document, b: node, n: set size, rest: shingles after the prefix) and ``token`` (a:
+    shingle, b: node) for prefix shingles that several nodes have."""
     typical = max(float(np.median(counts)), 1.0)
     excess = np.maximum(counts / typical - 1, 0).astype(np.float32)
-    buckets = max(1, int(counts.sum() * (100 - PERCENT) / 100 / BUCKET_SHINGLES) + 1)
+    buckets = bucket_count(counts.sum() * (100 - PERCENT) / 100)
     shared = docs.sparkSession.sparkContext.broadcast(excess)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,23 +109,10 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                     nodes.append(node)
                     found.append(first)
             parts = np.array(rows, dtype=np.int64).reshape(-1, 4)
-            yield _rows([-1 - (len(parts) and int(parts[0, 0]) % 16)], [parts.tobytes()])
-            if not nodes:
-                continue
-            ids, first_at = np.unique(np.array(nodes), return_index=True)  # copies in a batch are posted once
-            lengths = [len(found[i]) for i in first_at]
-            tokens = finish(np.concatenate([found[i] for i in first_at]))
-            owner = np.repeat(ids, lengths)
-            bucket = (tokens >> np.uint64(TOKEN_BITS)) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            packed = []
-            for a, b in zip(edges[:-1], edges[1:]):
-                own, runs = np.unique(owner[order[a:b]], return_counts=True)
-                by_owner = order[a:b][np.argsort(owner[order[a:b]], kind="stable")]
-                short = tokens[by_owner].view(np.uint8).reshape(-1, 8)[:, : TOKEN_BITS // 8]
-                packed.append(np.int64(len(own)).tobytes() + own.tobytes() + runs.astype(np.int32).tobytes() + short.tobytes())
-            yield _rows(list(range(buckets)), packed)
+            # Documents travel beside the shingles, in buckets with negative numbers.
+            yield packed_rows([-1 - (len(parts) and int(parts[0, 0]) % 16)], [parts.tobytes()])
+            if nodes:
+                yield pack(nodes, [finish(f) for f in found], buckets, TOKEN_BITS // 8)
 
     def gather(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = key[0].as_py()
@@ -138,45 +122,15 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 part = np.frombuffer(blob, np.int64).reshape(-1, 4)
                 yield _kind("doc", *part.T)
             return
-        tokens, nodes = [], []
-        for blob in blobs:
-            count = int(np.frombuffer(blob, np.int64, 1)[0])
-            own = np.frombuffer(blob, np.int64, count, 8)
-            runs = np.frombuffer(blob, np.int32, count, 8 + 8 * count)
-            short = np.frombuffer(blob, np.uint8, offset=8 + 12 * count).reshape(-1, TOKEN_BITS // 8)
-            wide = np.zeros((len(short), 8), np.uint8)
-            wide[:, : TOKEN_BITS // 8] = short
-            tokens.append(wide.view(np.int64).ravel())
-            nodes.append(np.repeat(own, runs))
-        token, node = np.concatenate(tokens), np.concatenate(nodes)
-        order = np.argsort(token, kind="stable")
-        token, node = token[order], node[order]
-        several = np.zeros(len(token), bool)
-        several[1:] = token[1:] == token[:-1]
-        several[:-1] |= several[1:]
-        token, node = token[several], node[several]
-        order = np.lexsort((node, token))
-        token, node = token[order], node[order]
-        fresh = np.ones(len(token), bool)
-        fresh[1:] = (token[1:] != token[:-1]) | (node[1:] != node[:-1])
-        token, node = token[fresh], node[fresh]
-        starts = np.flatnonzero(np.append(True, token[1:] != token[:-1])) if len(token) else np.zeros(0, np.int64)
-        runs = np.diff(np.append(starts, len(token)))
-        kept = np.repeat(runs > 1, runs)
-        least = np.repeat(node[starts], runs)[kept]
-        token, node = token[kept], node[kept]
+        # Shortened shingles may meet by chance; such pairs fail the comparison of whole sets.
+        token, node = shared_keys(blobs, TOKEN_BITS // 8)
+        token = token.astype(np.int64)
         yield _kind("token", token + (bucket << TOKEN_BITS), node, 0 * node, 0 * node)
-        pairs, met = np.unique(np.stack([least, node])[:, least != node], axis=1, return_counts=True)
-        yield _kind("star", pairs[0], pairs[1], met, 0 * met)
 
-    posted = docs.mapInArrow(post, "bucket int, packed binary")
+    posted = docs.mapInArrow(post, PACKED)
     return posted.groupBy("bucket").applyInArrow(gather, "kind string, a long, b long, n long, rest long")
 
 
-def _rows(buckets: list[int], packed: list[bytes]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(packed, pa.binary())], ["bucket", "packed"])
-
-
 def _kind(kind: str, *columns: np.ndarray) -> pa.RecordBatch:
     names = pa.array([kind] * len(columns[0]), pa.string())
     return pa.RecordBatch.from_arrays([names, *[pa.array(c.astype(np.int64)) for c in columns]], ["kind", "a", "b", "n", "rest"])
@@ -240,13 +194,31 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFr
     return sets.where("shingles is not null").select("node", "shingles", F.inline("places")).groupBy("a", "part").applyInArrow(compare, "a long, b long")
 
 
-def unconnected_pairs(tokens: DataFrame, roots: DataFrame) -> DataFrame:
-    """Node pairs that share prefix shingles but no component yet: a, b and the shingles they ``met`` by."""
+def open_tokens(tokens: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The rows of shingles whose nodes are not all in one component yet, with each node's ``root``."""
+    if roots is None:
+        return tokens.withColumn("root", F.col("node"))
     known = tokens.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = known.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_ = known.join(mixed.select("token"), "token")
-    a = open_.select("token", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    b = open_.select("token", F.col("node").alias("b"), F.col("root").alias("root_b"))
+    return known.join(mixed.select("token"), "token")
+
+
+def star_pairs(tokens: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each shingle's chosen node with its other nodes: a, b and the shingles they ``met`` by.
+
+    Shingles choose by one of ``CENTRES`` orders, new ones each turn, so members of a large group of near copies meet
+    several centres.
+    """
+    order = F.xxhash64("node", F.pmod("token", F.lit(CENTRES)), F.lit(turn))
+    centres = tokens.groupBy("token").agg(F.min(F.struct(order, "node", "root")).alias("centre"))
+    met = tokens.join(centres, "token").where("root <> centre.root")
+    return met.groupBy(F.col("centre.node").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("met"))
+
+
+def remaining_pairs(tokens: DataFrame) -> DataFrame:
+    """All pairs that share prefix shingles but no component: a, b and the shingles they ``met`` by."""
+    a = tokens.select("token", F.col("node").alias("a"), F.col("root").alias("root_a"))
+    b = tokens.select("token", F.col("node").alias("b"), F.col("root").alias("root_b"))
     return a.join(b, "token").where("a < b and root_a <> root_b").groupBy("a", "b").agg(F.count("*").alias("met"))
 
 
@@ -266,13 +238,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = _stored(shared_prefixes(texts, count_sketch(texts.select("text"))), "prefixes")
     members = found.where("kind = 'doc'").select(F.col("a").alias("doc"), F.col("b").alias("node"), "n", "rest")
     nodes = members.where("n > 0").groupBy("node").agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("rest").alias("rest"))
-    stars = found.where("kind = 'star'").groupBy("a", "b").agg(F.sum("n").alias("met"))
-    links = _stored(similar_pairs(texts, plausible(stars, nodes, share=0.5), nodes), "links")
-    roots = connected_components(links)
     tokens = found.where("kind = 'token'").select(F.col("a").alias("token"), F.col("b").alias("node"))
-    rest = plausible(unconnected_pairs(tokens, roots), nodes)
-    more = _stored(similar_pairs(texts, rest, nodes), "links")
-    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    roots = None
+    for turn in range(STAR_TURNS + 1):
+        waiting = open_tokens(tokens, roots)
+        if turn < STAR_TURNS:
+            pairs = plausible(star_pairs(waiting, turn), nodes, 0.5 / CENTRES)
+        else:
+            pairs = plausible(remaining_pairs(waiting), nodes)
+        links = similar_pairs(texts, pairs, nodes)
+        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links) if roots else links
+        roots = connected_components(known)
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.where("n > 0").groupBy("root").agg(F.min("doc").alias("component"))
     own = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc"))

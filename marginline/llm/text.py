@@ -13,7 +13,7 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 21
 _RANDOM = np.random.Generator(np.random.PCG64(7))
-_BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FINISH = np.uint64(0xD6E8FEB86659FD93)
 _POWERS = np.cumprod(np.full(1 << 12, _MULTIPLIER, dtype=np.uint64))
@@ -51,22 +51,24 @@ def finish(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def lookup(delimiters: bytes) -> np.ndarray:
-    """A 256-entry table that is true for bytes inside words."""
-    table = np.ones(256, dtype=bool)
-    table[np.frombuffer(delimiters, dtype=np.uint8)] = False
-    return table
+def alphabet(inside: np.ndarray) -> np.ndarray:
+    """Hash codes of the bytes that words are made of, upper-case A-Z as lower-case; 0 for all others."""
+    codes = np.where(inside, BYTE_CODES, np.uint64(0))
+    codes[65:91] = codes[97:123]
+    return codes
 
 
-SPACE_DELIMITED = lookup(b"\x20\x09\x0a\x0b\x0c\x0d")
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+_FILLED = np.ones(256, dtype=bool)
+_FILLED[[9, 10, 11, 12, 13, 32]] = False
+SPACE_DELIMITED = alphabet(_FILLED)
 
 
-def words(raw: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SPACE_DELIMITED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text index and start of every word, with A-Z lower-cased; words never cross texts."""
-    low = _LOWER[raw]
-    flags = inside[low]
+def words(
+    raw: np.ndarray, offsets: np.ndarray, codes: np.ndarray = SPACE_DELIMITED
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text index and start of every word; words never cross texts."""
+    coded = codes[raw]
+    flags = coded != 0
     begins = flags.copy()
     begins[1:] &= ~flags[:-1]
     edges = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -74,15 +76,28 @@ def words(raw: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SPACE_DELIM
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), starts
-    span = np.diff(np.append(starts, len(raw)))
-    place = np.arange(int(starts[0]), len(raw)) - np.repeat(starts, span)
-    codes = _BYTE_CODES[low[starts[0] :]]
-    codes *= _POWERS[place & (len(_POWERS) - 1)] + (place >> 12).astype(np.uint64) * np.uint64(2)
-    codes[~flags[starts[0] :]] = 0
-    hashes = finish(np.add.reduceat(codes, starts - starts[0]))
+    span = np.diff(starts, append=len(raw))
+    place = np.arange(starts[0], len(raw)) - np.repeat(starts, span)
+    coded = coded[starts[0] :]
+    if span.max() > len(_POWERS):
+        coded *= _POWERS[place % len(_POWERS)] + (place // len(_POWERS)).astype(np.uint64) * np.uint64(2)
+    else:
+        coded *= _POWERS[place]
+    hashes = finish(np.add.reduceat(coded, starts - starts[0]))
     return hashes, np.searchsorted(offsets, starts, side="right") - 1, starts
 
 
+def rolling_shingles(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The hash of ``width`` consecutive words from every word on."""
+    if len(hashes) < width:
+        return hashes[:0]
+    rolled = hashes[: len(hashes) - width + 1].copy()
+    for k in range(1, width):
+        rolled *= _MULTIPLIER
+        rolled += hashes[k : len(hashes) - width + 1 + k]
+    return finish(rolled + np.uint64(width))
+
+
 def shingle_sets(raw: np.ndarray, offsets: np.ndarray, width: int = 5) -> list[np.ndarray]:
     """Each text's distinct ``width``-word shingles as sorted hashes.
 
@@ -90,20 +105,14 @@ def shingle_sets(raw: np.ndarray, offsets: np.ndarray, width: int = 5) -> list[n
     """
     hashes, owner, _ = words(raw, offsets)
     bounds = np.searchsorted(owner, np.arange(len(offsets)))
-    rolled = hashes.copy()
-    for k in range(1, width):
-        rolled = rolled[:-1] * _MULTIPLIER + hashes[k:] if len(rolled) > 1 else rolled[:0]
-    rolled = finish(rolled + np.uint64(width)) if len(rolled) else rolled
+    rolled = rolling_shingles(hashes, width)
     out = []
     for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         n = last - first
         if n >= width:
             out.append(np.unique(rolled[first : last - width + 1]))
         elif n:
-            value = hashes[first : first + 1].copy()
-            for k in range(1, n):
-                value = value * _MULTIPLIER + hashes[first + k]
-            out.append(finish(value + np.uint64(n)))
+            out.append(rolling_shingles(hashes[first:last], n))
         else:
             out.append(hashes[:0])
     return out
