@@ -1,10 +1,10 @@
 """Removal of passages that occur in an earlier document, found by ordering suffixes to a limited depth.
 
 Every position of a text starts a suffix; two passages of ``DEPTH`` bytes are equal when their suffixes agree to that depth.
-Suffixes are dealt into groups in two radix passes. The leading digit is taken from the passage's least-hashed
-``DIGIT`` bytes, which neighbouring suffixes share, so the first pass handles one digit for many positions. Only
-suffixes whose digit occurs in several documents reach the second pass, which groups them by all their ``DEPTH``
-bytes; groups that are left with several documents are exactly the repeated passages.
+Suffixes are dealt into groups in two radix passes. A suffix's leading digit is the least hash among the ``DIGIT``-byte
+strings of its passage. Neighbouring suffixes share it, so that the first pass handles a run of them as one: a run that a
+smaller document has too is settled. Only the first holder of a run whose digit also leads other runs has suffixes left to
+order. The second pass groups those by all their ``DEPTH`` bytes; groups of several documents are the repeated passages.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginline.llm.postings import PACKED, bucket_count, key_runs, pack, shared_keys
+from marginline.llm.postings import PACKED, bucket_count, key_runs, pack, release_shuffles, shared_keys, unpack
 from marginline.llm.text import BYTE_CODES, finish, slices, text_bytes
 from marginline.session import work_dir
 
 DEPTH = 50
 DIGIT = 24
+RUN = 32
+DIGIT_BYTES, RUN_BYTES = 5, 7
 SLICE_BYTES = 1 << 19
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
@@ -59,28 +61,60 @@ def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
             yield row, part[first:last], whole[first:end], digit[first:end]
 
 
-def _shared_by_document(posted: DataFrame, later_only: bool) -> DataFrame:
-    """Per document, its keys that other documents have too (``later_only``: smaller ones), as binary values."""
-
-    def gather(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, docs = shared_keys(blob.as_py() for batch in batches for blob in batch.column("packed"))
-        if later_only:
-            starts, _ = key_runs(keys)
-            later = np.ones(len(keys), bool)
-            later[starts] = False
-            keys, docs = keys[later], docs[later]
-        order = np.argsort(docs, kind="stable")
-        keys, docs = keys[order], docs[order]
-        starts, runs = key_runs(docs)
-        for at in range(0, len(starts), 10_000):
-            ends = (starts + runs)[at : at + 10_000]
-            packed = [keys[a:b].tobytes() for a, b in zip(starts[at : at + 10_000], ends)]
-            yield pa.RecordBatch.from_arrays([pa.array(docs[starts[at : at + 10_000]]), pa.array(packed, pa.binary())], ["doc", "keys"])
-
-    found = posted.groupBy("bucket").applyInArrow(gather, "doc long, keys binary")
-    folder = work_dir(posted.sparkSession, "passages")
-    found.write.parquet(folder)
-    return posted.sparkSession.read.parquet(folder).groupBy("doc").agg(F.collect_list("keys").alias("keys"))
+def runs_of(whole: np.ndarray, digit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, leading digit and hash of each run of suffixes with one digit, of ``RUN`` suffixes at most."""
+    if not len(digit):
+        return np.zeros(0, np.int64), digit, digit
+    changes = np.flatnonzero(np.append(True, digit[1:] != digit[:-1]))
+    place = np.arange(len(digit)) - np.repeat(changes, np.diff(changes, append=len(digit)))
+    starts = np.flatnonzero(place % RUN == 0)
+    ends = np.append(starts[1:], len(digit)) - 1
+    # The first and last passage of a run overlap, so they hold all of its bytes.
+    run = finish(whole[starts] + finish(whole[ends] + (ends - starts).astype(np.uint64)))
+    return starts, digit[starts], run & np.uint64((1 << 8 * RUN_BYTES) - 1)
+
+
+def _by_document(docs: np.ndarray, keys: np.ndarray, rest: np.ndarray) -> Iterator[pa.RecordBatch]:
+    order = np.argsort(docs, kind="stable")
+    docs, keys, rest = docs[order], keys[order], rest[order]
+    starts, lengths = key_runs(docs)
+    for at in range(0, len(starts), 10_000):
+        own = [(keys[a : a + n], rest[a : a + n]) for a, n in zip(starts[at : at + 10_000], lengths[at : at + 10_000])]
+        parts = [pa.array([k[r == state].tobytes() for k, r in own], pa.binary()) for state in (False, True)]
+        yield pa.RecordBatch.from_arrays([pa.array(docs[starts[at : at + 10_000]]), *parts], ["doc", "repeated", "unsettled"])
+
+
+def settle_runs(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document of a bucket, its runs that smaller documents have and those that need the second pass."""
+    digit, doc, run = unpack((blob.as_py() for batch in batches for blob in batch.column("packed")), DIGIT_BYTES, RUN_BYTES)
+    order = np.lexsort((doc, run, digit))
+    digit, doc, run = digit[order], doc[order], run[order]
+    if len(digit):
+        new_digit = np.append(True, digit[1:] != digit[:-1])
+        new_run = new_digit | np.append(True, run[1:] != run[:-1])
+        new_doc = new_run | np.append(True, doc[1:] != doc[:-1])
+        starts, lengths = np.flatnonzero(new_digit), np.diff(np.flatnonzero(new_digit), append=len(digit))
+        several = np.repeat(np.add.reduceat(new_run.astype(np.int64), starts) > 1, lengths)
+        first = np.repeat(doc[new_run], np.diff(np.flatnonzero(new_run), append=len(digit)))
+        kept = new_doc & ((doc != first) | several)
+        yield from _by_document(doc[kept], run[kept], (doc == first)[kept])
+
+
+def settle_passages(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document of a bucket, its passages that smaller documents have."""
+    passage, doc = shared_keys(blob.as_py() for batch in batches for blob in batch.column("packed"))
+    later = np.ones(len(passage), bool)
+    later[key_runs(passage)[0]] = False
+    yield from _by_document(doc[later], passage[later], np.zeros(int(later.sum()), bool))
+
+
+def _settled(posted: DataFrame, settle) -> DataFrame:
+    """The results of ``settle`` over all buckets, stored and put together by document."""
+    spark = posted.sparkSession
+    folder = work_dir(spark, "passages")
+    posted.groupBy("bucket").applyInArrow(settle, "doc long, repeated binary, unsettled binary").write.parquet(folder)
+    release_shuffles(spark)
+    return spark.read.parquet(folder)
 
 
 def _keys(parts: list[bytes] | None) -> np.ndarray:
@@ -92,33 +126,33 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     A byte goes if it lies in any ``DEPTH`` bytes that also start somewhere in a document with a smaller id. Nothing
     removed counts as missing: passages are judged on the input. Null texts are empty; shorter texts are never
-    touched. Rows that repeat an id are one document's, and so never repeat each other; null ids are left out.
+    touched. Rows that repeat an id never count as repeating each other; null ids are left out.
     """
     texts = docs.where(F.col(id_col).isNotNull()).withColumns({"doc": F.col(id_col).cast("long"), "text_": F.col(text_col)})
     plain = texts.select("doc", F.col("text_").alias("text"))
     size = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    digits = bucket_count(2 * size / (DEPTH - DIGIT + 2))
-    passages = bucket_count(size / 4)
+    runs, passages = bucket_count(2 * size / (DEPTH - DIGIT + 2)), bucket_count(size / 10)
 
-    def post_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def post_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(digit[np.append(True, digit[1:] != digit[:-1])]) if len(digit) else digit
-                     for _, _, _, digit in _texts(batch.column(1))]
-            yield pack(*_merged(batch.column(0).to_pylist(), found), digits)
+            found = [runs_of(whole, digit)[1:] for _, _, whole, digit in _texts(batch.column(1))]
+            digits, hashes = [d for d, _ in found], [h for _, h in found]
+            yield pack(batch.column(0).to_pylist(), digits, runs, DIGIT_BYTES, hashes, RUN_BYTES)
 
     def post_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared = batch.column(2)
-            found = [np.unique(whole[np.isin(digit, _keys(shared[row].as_py()))])
+            open_runs = batch.column(2)
+            found = [np.unique(whole[_in_runs(whole, digit, _keys(open_runs[row].as_py()))])
                      for row, _, whole, digit in _texts(batch.column(1))]
-            yield pack(*_merged(batch.column(0).to_pylist(), found), passages)
+            yield pack(batch.column(0).to_pylist(), found, passages)
 
     @F.arrow_udf("struct<kept:binary,n_removed:long,n_spans:long>")
-    def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for column, repeated in columns:
+    def cut(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for column, by_run, by_passage in columns:
             kept, removed, spans = [], [], []
-            for row, raw, whole, _ in _texts(column):
-                starts = np.flatnonzero(np.isin(whole, _keys(repeated[row].as_py())))
+            for row, raw, whole, digit in _texts(column):
+                known = _in_runs(whole, digit, _keys(by_run[row].as_py()))
+                starts = np.flatnonzero(known | np.isin(whole, _keys(by_passage[row].as_py())))
                 edges = np.zeros(len(raw) + 1, np.int32)
                 edges[starts] += 1
                 edges[starts + DEPTH] -= 1
@@ -131,21 +165,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 ["kept", "n_removed", "n_spans"],
             )
 
-    candidates = _shared_by_document(plain.mapInArrow(post_digits, PACKED), later_only=False)
-    again = plain.join(candidates, "doc").select("doc", "text", "keys")
-    repeats = _shared_by_document(again.mapInArrow(post_passages, PACKED), later_only=True)
-    found = texts.join(repeats.withColumnRenamed("keys", "keys_"), "doc", "left").withColumn("cut_", cut("text_", "keys_"))
-    return found.withColumns({c: F.col(f"cut_.{c}") for c in ("kept", "n_removed", "n_spans")}).drop("doc", "text_", "keys_", "cut_")
-
-
-def _merged(docs: list[int], keys: list[np.ndarray]) -> tuple[list[int], list[np.ndarray]]:
-    """The keys of rows with one id put together."""
-    if len(set(docs)) == len(docs):
-        return docs, keys
-    merged: dict[int, list[np.ndarray]] = {}
-    for doc, own in zip(docs, keys):
-        merged.setdefault(doc, []).append(own)
-    return list(merged), [np.unique(np.concatenate(own)) for own in merged.values()]
+    first = _settled(plain.mapInArrow(post_runs, PACKED), settle_runs)
+    unsettled = first.where(F.octet_length("unsettled") > 0).groupBy("doc").agg(F.collect_list("unsettled").alias("keys"))
+    second = _settled(plain.join(unsettled, "doc").select("doc", "text", "keys").mapInArrow(post_passages, PACKED), settle_passages)
+    repeats = (
+        first.select("doc", F.col("repeated").alias("by_run"), F.lit(None).cast("binary").alias("by_passage"))
+        .union(second.select("doc", F.lit(None).cast("binary"), "repeated"))
+        .groupBy("doc")
+        .agg(F.collect_list("by_run").alias("by_run_"), F.collect_list("by_passage").alias("by_passage_"))
+    )
+    found = texts.join(repeats, "doc", "left").withColumn("cut_", cut("text_", "by_run_", "by_passage_"))
+    results = {c: F.col(f"cut_.{c}") for c in ("kept", "n_removed", "n_spans")}
+    return found.withColumns(results).drop("doc", "text_", "by_run_", "by_passage_", "cut_")
+
+
+def _in_runs(whole: np.ndarray, digit: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which suffixes belong to one of the ``wanted`` runs."""
+    starts, _, run = runs_of(whole, digit)
+    return np.repeat(np.isin(run, wanted), np.diff(starts, append=len(whole))) if len(starts) else np.zeros(0, bool)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
