@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginline.llm.components import connected_components
-from marginline.llm.postings import PACKED, bucket_count, pack, packed_rows, shared_keys
+from marginline.llm.postings import PACKED, bucket_count, pack, packed_rows, release_shuffles, shared_keys
 from marginline.llm.text import finish, rolling_shingles, shingle_sets, slices, text_bytes, words
 from marginline.session import work_dir
 
@@ -54,10 +54,10 @@ def count_sketch(texts: DataFrame) -> np.ndarray:
         total = np.zeros(SKETCH, np.int64)
         for batch in batches:
             raw, offsets = text_bytes(batch.column(0))
-            for a, b in slices(offsets, 1 << 23):
+            for a, b in slices(offsets, 1 << 20):
                 hashes, _, _ = words(raw[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 cells = rolling_shingles(hashes, SHINGLE_WORDS) & np.uint64(SKETCH - 1)
-                total += np.bincount(cells.astype(np.int64), minlength=SKETCH)
+                np.add.at(total, cells, 1)
         parts = [p.tobytes() for p in np.split(total, SKETCH_PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(parts)], ["part", "counts"])
 
@@ -111,8 +111,8 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             parts = np.array(rows, dtype=np.int64).reshape(-1, 4)
             # Documents travel beside the shingles, in buckets with negative numbers.
             yield packed_rows([-1 - (len(parts) and int(parts[0, 0]) % 16)], [parts.tobytes()])
-            if nodes:
-                yield pack(nodes, [finish(f) for f in found], buckets, TOKEN_BITS // 8)
+            ids, first_at = np.unique(np.array(nodes, np.int64), return_index=True)  # copies in a batch are posted once
+            yield pack(ids.tolist(), [finish(found[i]) for i in first_at], buckets, TOKEN_BITS // 8)
 
     def gather(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = key[0].as_py()
@@ -225,6 +225,7 @@ def remaining_pairs(tokens: DataFrame) -> DataFrame:
 def _stored(table: DataFrame, name: str) -> DataFrame:
     folder = work_dir(table.sparkSession, name)
     table.write.parquet(folder)
+    release_shuffles(table.sparkSession)
     return table.sparkSession.read.parquet(folder)
 
 
