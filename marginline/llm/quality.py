@@ -21,7 +21,7 @@ BUCKETS = 1 << 20
 SLICE_BYTES = 1 << 19
 TRAINING_ROWS = 20_000
 LEAST_TEXTS = 5
-LEAST_DEVIATION = 4.5
+LEAST_DEVIATION = 7.0
 STEPS = 150
 KEEP_PROBABILITY = 0.5
 
@@ -52,18 +52,21 @@ def text_features(raw: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def fit_grades(features: list[np.ndarray], grades: np.ndarray, steps: int = STEPS, penalty: float = 2e-5) -> GradeModel:
+def fit_grades(features: list[np.ndarray], grades: np.ndarray, steps: int = STEPS, penalty: float = 1e-4) -> GradeModel:
     """Maximum likelihood by Adam steps over all rows.
 
-    Only features whose texts' mean grade differs from the overall mean by ``LEAST_DEVIATION`` standard errors get a
-    weight; rare words would otherwise explain the training texts by heart.
+    Only features whose texts reach some grade more or less often than all do, by ``LEAST_DEVIATION`` standard errors, get
+    a weight; rare words would otherwise explain the training texts by heart.
     """
     top = int(grades.max())
     flat = np.concatenate(features)
     row = np.repeat(np.arange(len(features)), [len(f) for f in features])
     seen = np.bincount(flat, minlength=BUCKETS)
-    surplus = np.bincount(flat, (grades - grades.mean())[row], minlength=BUCKETS)
-    deviation = np.abs(surplus) / np.sqrt(np.maximum(seen, 1)) / max(grades.std(), 1e-9)
+    deviation = np.zeros(BUCKETS)
+    for step in range(1, top + 1):
+        reached = grades >= step
+        surplus = np.bincount(flat, (reached - reached.mean())[row], minlength=BUCKETS)
+        deviation = np.maximum(deviation, np.abs(surplus) / np.sqrt(np.maximum(seen, 1)) / max(reached.std(), 1e-9))
     known = np.flatnonzero((seen >= LEAST_TEXTS) & (deviation >= LEAST_DEVIATION))
     place = np.full(BUCKETS, -1)
     place[known] = np.arange(len(known))
