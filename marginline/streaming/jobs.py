@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,20 @@ from marginline.functions.expressions import nan_to_null
 from marginline.sources.schema import FORECASTS, PLAYS
 from marginline.sources.store import PLAY_KEY
 
+DELTA_SCHEMA = "game_id string, team string, pass_yards double, rush_yards double, plays long, batch_id long"
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None while it holds no file, as after a first batch without rows."""
+    if not _exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
 
 def _possession():
     return F.col("posteam").isNotNull() & (F.col("posteam") != F.lit(""))
@@ -67,7 +82,7 @@ def append_new_plays(batch: DataFrame, store: str) -> None:
     rows = batch.dropDuplicates(PLAY_KEY)
     if _exists(spark, store):
         seasons = _batch_seasons(rows)
-        held = spark.read.parquet(store).filter(F.col("season").isin(seasons)).select("season", *PLAY_KEY)
+        held = spark.read.schema(PLAYS).parquet(store).filter(F.col("season").isin(seasons)).select("season", *PLAY_KEY)
         rows = rows.join(held, ["season", *PLAY_KEY], "left_anti")
     rows.select(*PLAYS.fieldNames()).write.mode("append").partitionBy("season").parquet(store)
 
@@ -95,7 +110,7 @@ def stream_ingest_plays(
 
 def read_play_store(spark: SparkSession, store: str) -> DataFrame:
     """The appended play store with the play table's column order."""
-    return spark.read.parquet(store).select(*PLAYS.fieldNames())
+    return spark.read.schema(PLAYS).parquet(store).select(*PLAYS.fieldNames())
 
 
 # ---------------------------------------------------------------------------------------------
@@ -121,11 +136,11 @@ def update_team_totals(batch: DataFrame, batch_id: int, root: str) -> None:
         .select("season", *PLAY_KEY, "posteam", "passing_yards", "rushing_yards")
     )
     seen_path, delta_path = f"{root}/seen", f"{root}/deltas"
-    if _exists(spark, seen_path):
+    counted = _stored(spark, seen_path)
+    if counted is not None:
         seasons = _batch_seasons(plays)
         seen = (
-            spark.read.parquet(seen_path)
-            .filter(F.col("season").isin(seasons) & (F.col("batch_id") != F.lit(batch_id)))
+            counted.filter(F.col("season").isin(seasons) & (F.col("batch_id") != F.lit(batch_id)))
             .select("season", *PLAY_KEY)
         )
         plays = plays.join(seen, ["season", *PLAY_KEY], "left_anti")
@@ -160,9 +175,11 @@ def stream_live_team_totals(
 
 def read_team_totals(spark: SparkSession, root: str) -> DataFrame:
     """Current totals: the sum of every batch's deltas (NULL sums stay NULL when all are NULL)."""
+    deltas = _stored(spark, f"{root}/deltas")
+    if deltas is None:
+        deltas = spark.createDataFrame([], DELTA_SCHEMA)
     return (
-        spark.read.parquet(f"{root}/deltas")
-        .groupBy("game_id", "team")
+        deltas.groupBy("game_id", "team")
         .agg(
             F.sum("pass_yards").alias("pass_yards"),
             F.sum("rush_yards").alias("rush_yards"),

@@ -5,23 +5,11 @@ TEST_DATA_DIR names the folder that holds the sf0.001, sf0.01 and sf0.1 table fo
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
-
-TABLES = ("plays", "schedules", "forecasts", "events")
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.exit("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1", returncode=2)
-    return root.rstrip("/")
+from table_compare import data_root
 
 
 @pytest.fixture(scope="session")
@@ -52,52 +40,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return f"{data_root()}/sf0.01"
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = f"{data_dir}/{t}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _canon(v, digits: int):
-    if v is None:
-        return "∅"
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "∅"
-        if v.is_integer() and abs(v) < 2**53:
-            return str(int(v))
-        return f"{round(v, digits) + 0.0:.{digits}f}"
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.isoformat()
-    if hasattr(v, "isoformat"):
-        return pd.Timestamp(v).isoformat()
-    if isinstance(v, bool):
-        return str(v)
-    if isinstance(v, int):
-        return str(v)
-    return str(v)
-
-
-def canonical_rows(pdf: pd.DataFrame, digits: int = 6) -> list[tuple]:
-    pdf = pdf.astype(object).where(pd.notna(pdf), None)
-    rows = [tuple(_canon(v, digits) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    return sorted(rows)
-
-
-def assert_same_rows(spark_df, sql: str, data_dir: str, digits: int = 6) -> None:
-    """The Spark result and the reference SQL hold the same columns and the same multiset of rows."""
-    got = spark_df.toPandas()
-    want = duck(data_dir).execute(sql).fetchdf()
-    assert list(got.columns) == list(want.columns)
-    g, w = canonical_rows(got, digits), canonical_rows(want, digits)
-    assert len(g) == len(w)
-    mismatches = [(a, b) for a, b in zip(g, w) if a != b]
-    assert not mismatches, mismatches[:3]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck
+from table_compare import duck
 from marginline.operators import ratings
 from marginline.plans import box_score
 from marginline.plans import ratings as rating_jobs

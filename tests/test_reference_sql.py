@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root
+from table_compare import assert_same_rows, data_root
 from marginline.plans import box_score, forecasting, form, store_jobs
 
 MODULES = [box_score, form, forecasting, store_jobs]
