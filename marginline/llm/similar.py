@@ -29,7 +29,7 @@ SKETCH = 1 << 20
 SKETCH_PARTS = 16
 LONGEST_MATCH = 8
 COMPARE_COST = 50.0  # of one candidate, in prefix shingles
-GROUP_ROWS = 1000
+GROUP_SHINGLES = 1 << 19  # of the sets that one task compares at a time
 SMALL_TABLE_ROWS = 1_000_000  # rows of a few numbers each
 TOKEN_BITS = 40
 CENTRES = 4
@@ -147,15 +147,16 @@ def plausible(pairs: DataFrame, nodes: DataFrame, share: float = 1.0) -> DataFra
     b = size.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("rest").alias("rest_b"))
     needed = F.ceil(PERCENT * (F.col("n_a") + F.col("n_b")) / (100 + PERCENT)) - F.greatest("rest_a", "rest_b")
     alike = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
-    return pairs.join(a, "a").join(b, "b").where(alike & (F.col("met") >= needed * share)).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(alike & (F.col("met") >= needed * share)).select("a", "b", "n_b")
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Those of ``pairs`` whose shingle sets are similar, compared in full.
 
-    Every pair's second set travels to its first one; a node with many partners is dealt over several groups.
+    Every pair's second set (of ``n_b`` shingles) travels to its first one. A node with many or large partners is dealt
+    over several groups.
     """
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
+    parts = pairs.groupBy("a").agg(F.ceil(F.sum("n_b") / GROUP_SHINGLES).alias("parts"))
     dealt = pairs.join(parts, "a").withColumn("part", F.pmod(F.xxhash64("b"), "parts")).select("a", "b", "part")
     firsts = dealt.select(F.col("a").alias("node"), "a", "part", F.lit(True).alias("first")).distinct()
     seconds = dealt.select(F.col("b").alias("node"), "a", "part", F.lit(False).alias("first"))
@@ -169,11 +170,18 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFr
     if wanted.count() <= SMALL_TABLE_ROWS:
         wanted = F.broadcast(wanted)
 
-    @F.arrow_udf("binary")
-    def packed_set(texts: pa.Array, nodes: pa.Array) -> pa.Array:
-        # Null for rows that repeat the id with another text.
-        found = zip(_sets(texts), nodes.to_pylist())
-        return pa.array([s.tobytes() if node_of(s) == node else None for s, node in found], pa.binary())
+    def pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, packed, held = batch.column("node").to_pylist(), [], 0
+            for row, shingles in enumerate(_sets(batch.column("text")), 1):
+                # Null for rows that repeat the id with another text.
+                packed.append(shingles.tobytes() if node_of(shingles) == nodes[row - 1] else None)
+                held += len(shingles)
+                if held >= GROUP_SHINGLES or row == len(nodes):
+                    part = batch.slice(row - len(packed), len(packed))
+                    columns = [part.column("node"), part.column("places"), pa.array(packed, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, ["node", "places", "shingles"])
+                    packed, held = [], 0
 
     def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
@@ -190,8 +198,9 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFr
             [pa.array([key[0].as_py()] * len(linked), pa.int64()), pa.array(linked, pa.int64())], ["a", "b"]
         )
 
-    sets = docs.join(wanted, "doc").withColumn("shingles", packed_set("text", "node"))
-    return sets.where("shingles is not null").select("node", "shingles", F.inline("places")).groupBy("a", "part").applyInArrow(compare, "a long, b long")
+    kind = "node long, places array<struct<a:long,part:long,first:boolean>>, shingles binary"
+    sets = docs.join(wanted, "doc").select("text", "node", "places").mapInArrow(pack_sets, kind).where("shingles is not null")
+    return sets.select("node", "shingles", F.inline("places")).groupBy("a", "part").applyInArrow(compare, "a long, b long")
 
 
 def open_tokens(tokens: DataFrame, roots: DataFrame | None) -> DataFrame:
