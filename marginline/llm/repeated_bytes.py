@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginline.llm.postings import PACKED, bucket_count, key_runs, pack, release_shuffles, shared_keys, unpack
+from marginline.llm.postings import PACKED, bucket_count, key_runs, pack, packed_rows, release_shuffles, shared_keys, unpack
 from marginline.llm.text import BYTE_CODES, finish, slices, text_bytes
 from marginline.session import work_dir
 
@@ -26,6 +26,7 @@ DIGIT = 24
 RUN = 32
 DIGIT_BYTES, RUN_BYTES = 5, 7
 SLICE_BYTES = 1 << 19
+GROUP_BYTES = 1 << 25  # of the documents whose keys one task puts together
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 
@@ -74,51 +75,72 @@ def runs_of(whole: np.ndarray, digit: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, digit[starts], run & np.uint64((1 << 8 * RUN_BYTES) - 1)
 
 
-def _by_document(docs: np.ndarray, keys: np.ndarray, rest: np.ndarray) -> Iterator[pa.RecordBatch]:
+def packed_by_document(docs: np.ndarray, keys: np.ndarray, settled: np.ndarray, groups: int) -> pa.RecordBatch:
+    """One row for each group of documents, so that a document's keys from many buckets are not as many rows."""
+    group = (finish(docs.view(np.uint64)) % np.uint64(groups)).astype(np.int32)
+    order = np.lexsort((docs, group))
+    docs, keys, settled, group = docs[order], keys[order], settled[order], group[order]
+    rows = []
+    for a, n in zip(*key_runs(group)):
+        starts = key_runs(docs[a : a + n])[0]
+        own = [np.split(part[a : a + n], starts[1:]) for part in (keys, settled.astype(np.uint64))]
+        rows += pack(docs[a + starts].tolist(), own[0], 1, 8, own[1], 1)["packed"].to_pylist()
+    return packed_rows(group[key_runs(group)[0]].tolist(), rows)
+
+
+def by_document(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of each document of a group: those that smaller documents have, and the unsettled ones."""
+    keys, docs, settled = unpack((blob.as_py() for batch in batches for blob in batch.column("packed")), 8, 1)
     order = np.argsort(docs, kind="stable")
-    docs, keys, rest = docs[order], keys[order], rest[order]
+    docs, keys, settled = docs[order], keys[order], settled[order]
     starts, lengths = key_runs(docs)
     for at in range(0, len(starts), 10_000):
-        own = [(keys[a : a + n], rest[a : a + n]) for a, n in zip(starts[at : at + 10_000], lengths[at : at + 10_000])]
-        parts = [pa.array([k[r == state].tobytes() for k, r in own], pa.binary()) for state in (False, True)]
+        own = [(keys[a : a + n], settled[a : a + n]) for a, n in zip(starts[at : at + 10_000], lengths[at : at + 10_000])]
+        parts = [pa.array([k[r == state].tobytes() for k, r in own], pa.binary()) for state in (1, 0)]
         yield pa.RecordBatch.from_arrays([pa.array(docs[starts[at : at + 10_000]]), *parts], ["doc", "repeated", "unsettled"])
 
 
-def settle_runs(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document of a bucket, its runs that smaller documents have and those that need the second pass."""
+def settle_runs(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents and runs of a bucket that smaller documents have (true) or that need the second pass (false)."""
     digit, doc, run = unpack((blob.as_py() for batch in batches for blob in batch.column("packed")), DIGIT_BYTES, RUN_BYTES)
     order = np.lexsort((doc, run, digit))
     digit, doc, run = digit[order], doc[order], run[order]
-    if len(digit):
-        new_digit = np.append(True, digit[1:] != digit[:-1])
-        new_run = new_digit | np.append(True, run[1:] != run[:-1])
-        new_doc = new_run | np.append(True, doc[1:] != doc[:-1])
-        starts, lengths = np.flatnonzero(new_digit), np.diff(np.flatnonzero(new_digit), append=len(digit))
-        several = np.repeat(np.add.reduceat(new_run.astype(np.int64), starts) > 1, lengths)
-        first = np.repeat(doc[new_run], np.diff(np.flatnonzero(new_run), append=len(digit)))
-        kept = new_doc & ((doc != first) | several)
-        yield from _by_document(doc[kept], run[kept], (doc == first)[kept])
-
-
-def settle_passages(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document of a bucket, its passages that smaller documents have."""
+    if not len(digit):
+        return doc, run, np.zeros(0, bool)
+    new_digit = np.append(True, digit[1:] != digit[:-1])
+    new_run = new_digit | np.append(True, run[1:] != run[:-1])
+    new_doc = new_run | np.append(True, doc[1:] != doc[:-1])
+    starts, lengths = np.flatnonzero(new_digit), np.diff(np.flatnonzero(new_digit), append=len(digit))
+    several = np.repeat(np.add.reduceat(new_run.astype(np.int64), starts) > 1, lengths)
+    first = np.repeat(doc[new_run], np.diff(np.flatnonzero(new_run), append=len(digit)))
+    kept = new_doc & ((doc != first) | several)
+    return doc[kept], run[kept], (doc != first)[kept]
+
+
+def settle_passages(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents and passages of a bucket that smaller documents have."""
     passage, doc = shared_keys(blob.as_py() for batch in batches for blob in batch.column("packed"))
     later = np.ones(len(passage), bool)
     later[key_runs(passage)[0]] = False
-    yield from _by_document(doc[later], passage[later], np.zeros(int(later.sum()), bool))
+    return doc[later], passage[later], np.ones(int(later.sum()), bool)
 
 
-def _settled(posted: DataFrame, settle) -> DataFrame:
-    """The results of ``settle`` over all buckets, stored and put together by document."""
+def _settled(posted: DataFrame, settle, groups: int) -> DataFrame:
+    """The results of ``settle`` over all buckets, stored with one row for each document."""
     spark = posted.sparkSession
     folder = work_dir(spark, "passages")
-    posted.groupBy("bucket").applyInArrow(settle, "doc long, repeated binary, unsettled binary").write.parquet(folder)
+
+    def settled(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield packed_by_document(*settle(batches), groups)
+
+    found = posted.groupBy("bucket").applyInArrow(settled, PACKED).groupBy("bucket")
+    found.applyInArrow(by_document, "doc long, repeated binary, unsettled binary").write.parquet(folder)
     release_shuffles(spark)
     return spark.read.parquet(folder)
 
 
-def _keys(parts: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(parts or []), np.uint64)
+def _keys(packed: bytes | None) -> np.ndarray:
+    return np.frombuffer(packed or b"", np.uint64)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,6 +154,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     plain = texts.select("doc", F.col("text_").alias("text"))
     size = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     runs, passages = bucket_count(2 * size / (DEPTH - DIGIT + 2)), bucket_count(size / 10)
+    groups = int(size / GROUP_BYTES) + 1
 
     def post_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,16 +188,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 ["kept", "n_removed", "n_spans"],
             )
 
-    first = _settled(plain.mapInArrow(post_runs, PACKED), settle_runs)
-    unsettled = first.where(F.octet_length("unsettled") > 0).groupBy("doc").agg(F.collect_list("unsettled").alias("keys"))
-    second = _settled(plain.join(unsettled, "doc").select("doc", "text", "keys").mapInArrow(post_passages, PACKED), settle_passages)
-    repeats = (
-        first.select("doc", F.col("repeated").alias("by_run"), F.lit(None).cast("binary").alias("by_passage"))
-        .union(second.select("doc", F.lit(None).cast("binary"), "repeated"))
-        .groupBy("doc")
-        .agg(F.collect_list("by_run").alias("by_run_"), F.collect_list("by_passage").alias("by_passage_"))
-    )
-    found = texts.join(repeats, "doc", "left").withColumn("cut_", cut("text_", "by_run_", "by_passage_"))
+    first = _settled(plain.mapInArrow(post_runs, PACKED), settle_runs, groups)
+    unsettled = first.where(F.octet_length("unsettled") > 0).select("doc", "unsettled")
+    second = _settled(plain.join(unsettled, "doc").select("doc", "text", "unsettled").mapInArrow(post_passages, PACKED), settle_passages, groups)
+    by_run = first.select("doc", F.col("repeated").alias("by_run_"))
+    by_passage = second.select("doc", F.col("repeated").alias("by_passage_"))
+    known = by_run.join(by_passage, "doc", "full")
+    found = texts.join(known, "doc", "left").withColumn("cut_", cut("text_", "by_run_", "by_passage_"))
     results = {c: F.col(f"cut_.{c}") for c in ("kept", "n_removed", "n_spans")}
     return found.withColumns(results).drop("doc", "text_", "by_run_", "by_passage_", "cut_")
 
