@@ -7,6 +7,7 @@ where keys with a single owner are dropped. The number of buckets follows the nu
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Iterable
 
 import numpy as np
@@ -21,9 +22,12 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of passes whose results are stored.
 
     Spark deletes them when the driver's JVM collects the plans that they belong to, which may otherwise be long after.
+    The JVM learns a moment late what Python has let go, and some plans only go in a second collection.
     """
     gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        time.sleep(1)
+        spark.sparkContext._jvm.System.gc()
 
 
 def bucket_count(keys: float) -> int:
