@@ -21,6 +21,16 @@ def first_non_null(value: str | Column, order: str | Column = "play_id") -> Colu
     return F.min_by(v, F.when(v.isNotNull(), col(order)))
 
 
+def json_number(props: str | Column, key: str) -> Column:
+    """The number under ``key`` of a JSON object; NULL for invalid JSON, a missing key or a value that is no number.
+
+    The text is read as an array of one object, because Spark's parser overlooks what follows an object.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    objects = F.from_json(F.concat(F.lit("["), col(props), F.lit("]")), f"array<struct<`{key}`: double>>", strict)
+    return F.when(F.size(objects) == 1, objects[0].getField(key))
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes NULL; NULL and ordinary numbers pass through."""
     x = col(c)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ GAME_ORDER = ["season", "week", "game_id"]
 GAME_BLOCK = ["season", "week"]
 
 
+def stack_blocks(*blocks: DataFrame) -> DataFrame:
+    """All rows of the blocks, matched by column name; a column that a block lacks is NULL there."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), blocks)
+
+
 def team_trailing(
     team_rows: DataFrame,
     values: Mapping[str, str | None],

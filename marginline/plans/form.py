@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginline.functions.expressions import json_number
 from marginline.operators import series
 from marginline.operators.catalogue import form_values
 from marginline.operators.sides import wide_name
@@ -79,14 +80,11 @@ def form_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-team trailing-margin blocks concatenated by column name, keeping every row.
 
-    The blocks are the team partitions of one trailing-margin result, so stacking them is a
-    name-matched union of the per-team slices; Spark splits a single DataFrame by team
-    instead of building one plan per team.
+    The blocks are the home and the away rows of one trailing-margin result.
     """
-    margins = trailing_margin(spark, data_dir)
-    home = margins.join(PlayTables(spark, data_dir).team_games.select("game_id", "team", "side"), ["game_id", "team"])
-    blocks = [home.filter(F.col("side") == s).drop("side") for s in ("home", "away")]
-    return blocks[0].unionByName(blocks[1])
+    rows = PlayTables(spark, data_dir).team_games
+    margins = series.team_trailing(rows, {"margin": None}, keep=["game_id", "team", "side"])
+    return series.stack_blocks(*[margins.filter(F.col("side") == s).drop("side") for s in ("home", "away")])
 
 
 def _event_order() -> list:
@@ -112,8 +110,7 @@ def events_trailing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_weighted_trailing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's value averaged over its user's previous events, weighted by the ``k`` property."""
-    # Parsed as a JSON number only: invalid JSON, a missing key, or a quoted or boolean k is NULL.
-    ev = _events(spark, data_dir).withColumn("k", F.from_json("props", "k double").getField("k"))
+    ev = _events(spark, data_dir).withColumn("k", json_number("props", "k"))
     specs = [Trailing(f"wvalue_{n}_avg", "value", n, "k") for n in (5, 3)]
     return trailing_means(
         ev, ["user_id"], _event_order(), specs, block=_event_block(), keep=["event_id", "user_id", "ts", "value"],

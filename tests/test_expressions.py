@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from marginline.functions.expressions import bet_result, clock_seconds, game_outcome
+from marginline.functions.expressions import bet_result, clock_seconds, game_outcome, json_number
 
 
 def test_clock_seconds(spark):
@@ -20,6 +20,17 @@ def test_clock_seconds(spark):
     assert [r["got"] for r in got] == [r["want"] for r in got]
 
 
+def test_json_number_is_strict(spark):
+    # Deliberately malformed JSON, made up for the test.
+    cases = [
+        ('{"k": 2}', 2.0), ('{"a": [1], "k": 2.5} ', 2.5), ('{"k": null}', None), ('{"a": 1}', None), (None, None), ("", None),
+        ("{'k': 2}", None), ('{"k":4} xx', None), ('{"k":4},{"k":5}', None), ('{"k":"Infinity"}', None), ('{"k":NaN}', None),
+        ('{"k":"4"}', None), ('{"k":true}', None), ('{"k":', None), ('[{"k":4}]', None),
+    ]
+    rows = spark.createDataFrame(cases, "props string, want double").select("props", "want", json_number("props", "k").alias("got"))
+    assert [(r.props, r.got) for r in rows.collect()] == cases
+
+
 def test_bet_rule_examples(spark):
     nan = float("nan")
     cases = [
