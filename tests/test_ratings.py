@@ -59,6 +59,22 @@ def test_worked_example(spark):
     assert (got["2021_01_B_A"]["home_elo"], got["2021_01_B_A"]["away_elo"]) == (1500.0, 1500.0)
 
 
+def test_batches_do_not_change_ratings(spark):
+    rows = [(f"{season}_{week:02d}", season, week, "AB"[week % 2], "CD"[week % 3 == 0], week % 5 - 2)
+            for season in (2020, 2021, None) for week in range(1, 8)]
+    games = spark.createDataFrame(rows, "game_id string, season int, week int, home_team string, away_team string, "
+                                        "point_differential int")
+    whole = sorted(map(tuple, ratings.elo_ratings(games).collect()), key=repr)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2")
+    try:
+        assert sorted(map(tuple, ratings.elo_ratings(games).collect()), key=repr) == whole
+    finally:
+        spark.conf.set(size, before)
+    assert len(whole) == len(rows) and sum(r[5] == r[6] == 1500.0 for r in whole) >= 3
+
+
 def test_season_finals_average_1500(spark, sf01):
     finals = rating_jobs.season_final_ratings(spark, sf01).toPandas()
     for _, grp in finals.groupby("season"):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marginline.operators import series
 from marginline.operators.trailing import Trailing, trailing_means
 
 
@@ -67,3 +68,10 @@ def test_changing_a_game_never_changes_earlier_rows(spark):
     for (team, gid), r in ra.items():
         if team == "HOT" and gid <= target:
             assert r == rb[(team, gid)]
+
+
+def test_stacked_blocks_match_by_name(spark):
+    above = spark.createDataFrame([(1, "a"), (1, "a")], "x int, y string")
+    below = spark.createDataFrame([("b", 2)], "y string, x int")
+    assert sorted(map(tuple, series.stack_blocks(above, below, above.select("x")).collect()), key=repr) == [
+        (1, "a"), (1, "a"), (1, None), (1, None), (2, "b")]
