@@ -7,19 +7,21 @@ is then kept with the probability of its cell.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginline.llm.text import slices, text_bytes, words
+from marginline.session import work_dir
 
-LEAST_SHARE = 1 / 500
-OTHER = "(other)"
 NONE = "(none)"
+FEW_CELLS = 100_000
 ROUNDS = 200
+LARGEST_MISS = 1e-4
 TOPICS = 8
 TERM_BYTES = 8
 PROPERTIES = ("source", "lang", "topic")
@@ -55,19 +57,32 @@ def add_topics(docs: DataFrame, text_col: str = "text", topics: int = TOPICS) ->
     return found.withColumns({c: F.col(f"_read.{c}") for c in ("n_tokens", "topic")}).drop("_read")
 
 
-def flattened_targets(held: np.ndarray, budget: float, power: float = FLATTENING) -> np.ndarray:
-    """``budget`` tokens shared out by ``held ** power``, so that small categories gain; none gets more than it holds."""
-    target, open_ = np.zeros_like(held, dtype=float), held > 0
-    while open_.any() and budget > 1e-9:
-        share = np.where(open_, held.astype(float) ** power, 0)
-        offer = budget * share / share.sum()
-        full = open_ & (offer >= held)
-        if not full.any():
-            return np.where(open_, offer, target)
-        target[full] = held[full]
-        budget -= held[full].sum()
-        open_ &= ~full
-    return target
+def flattening_factor(sums: Callable[[float], tuple[float, float]], budget: float) -> float:
+    """The factor for which the targets ``least(held, factor * held ** FLATTENING)`` add up to ``budget``.
+
+    ``sums`` gets a bound and gives two sums over the categories: the tokens of those that hold at most the bound, and
+    ``held ** FLATTENING`` of the others.
+    """
+    bound = factor = 0.0
+    while True:
+        full, rest = sums(bound)
+        if not rest:
+            return factor
+        factor = max(budget - full, 0.0) / rest
+        reach = factor ** (1 / (1 - FLATTENING))
+        if reach <= bound * (1 + 1e-9):
+            return factor
+        bound = reach
+
+
+def flattened_targets(held: np.ndarray, budget: float) -> np.ndarray:
+    """``budget`` tokens shared out so that small categories gain; none gets more than it holds."""
+
+    def sums(bound: float) -> tuple[float, float]:
+        full = held <= bound
+        return held[full].sum(), (held[~full] ** FLATTENING).sum()
+
+    return np.minimum(held, flattening_factor(sums, budget) * held**FLATTENING)
 
 
 def fit_cells(tokens: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray]) -> np.ndarray:
@@ -84,42 +99,76 @@ def fit_cells(tokens: np.ndarray, codes: list[np.ndarray], targets: list[np.ndar
             scale = target / np.maximum(held, 1e-12)
             worst = max(worst, np.abs(scale[held > 0] - 1).max(initial=0))
             taken = np.minimum(taken * scale[code], tokens)
-        if worst < 1e-4:
+        if worst < LARGEST_MISS:
             break
     return taken
 
 
+def fit_table(cells: DataFrame, budget: float) -> DataFrame:
+    """``cells`` plus ``taken``: the targets and steps of ``fit_cells`` as Spark tables, for any number of cells.
+
+    Every step's table is written to the shared folder, over the last but one.
+    """
+    spark, folder = cells.sparkSession, work_dir(cells.sparkSession, "mixing")
+    steps = count()
+
+    def stored(found: DataFrame, name: str | None = None) -> DataFrame:
+        path = f"{folder}/{name or next(steps) % 2}"
+        found.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    def target(totals: DataFrame) -> Column:
+        def sums(bound: float) -> tuple[float, float]:
+            full = F.col("held") <= bound
+            found = totals.agg(F.sum(F.when(full, F.col("held"))), F.sum(F.when(~full, F.pow("held", F.lit(FLATTENING)))))
+            return tuple(float(n or 0) for n in found.first())
+
+        return F.least("held", flattening_factor(sums, budget) * F.pow("held", F.lit(FLATTENING)))
+
+    share = budget / max(cells.agg(F.sum("tokens")).first()[0] or 0, 1)
+    current = cells.withColumn("taken", F.col("tokens") * share)
+    for p in PROPERTIES:
+        totals = stored(cells.groupBy(p).agg(F.sum("tokens").cast("double").alias("held")), p)
+        current = current.join(totals.select(p, target(totals).alias(f"_{p}")), p)
+    current = stored(current)
+    for _ in range(ROUNDS):
+        worst = 0.0
+        for p in PROPERTIES:
+            held = current.groupBy(p).agg(F.sum("taken").alias("_held"), F.first(f"_{p}").alias("_target"))
+            scales = stored(held.select(p, "_held", (F.col("_target") / F.greatest("_held", F.lit(1e-12))).alias("_scale")), p)
+            worst = max(worst, scales.where("_held > 0").agg(F.max(F.abs(F.col("_scale") - 1))).first()[0] or 0)
+            scaled = F.least(F.col("taken") * F.col("_scale"), F.col("tokens"))
+            current = stored(current.join(scales, p).withColumn("taken", scaled).drop("_held", "_scale"))
+        if worst < LARGEST_MISS:
+            break
+    return current.select(*PROPERTIES, "tokens", "taken")
+
+
 def keep_probabilities(docs: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
     """``docs`` (with source, lang, topic and n_tokens) plus ``keep_probability``, calibrated over all rows.
 
-    Null is a category of its own. Categories with less than ``LEAST_SHARE`` of all tokens share one, which
-    bounds the number of cells whatever the table's size. Texts without tokens are kept with ``kept_share``.
+    Every category has a target of its own, and null is one. Up to ``FEW_CELLS`` cells are fitted in memory, more as
+    a Spark table. Texts without tokens are kept with ``kept_share``.
     """
     named = {p: F.coalesce(F.col(p).cast("string"), F.lit(NONE)) for p in PROPERTIES}
     cells = docs.groupBy(*[named[p].alias(p) for p in PROPERTIES]).agg(F.sum("n_tokens").alias("tokens")).persist()
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    common = {
-        p: [r[0] for r in cells.groupBy(p).agg(F.sum("tokens").alias("n")).where(F.col("n") >= total * LEAST_SHARE).collect()]
-        for p in PROPERTIES
-    }
-
-    def pooled(p, column):
-        return F.when(column.isin(common[p]), column).otherwise(F.lit(OTHER))
-
-    table = cells.groupBy(*[pooled(p, F.col(p)).alias(p) for p in PROPERTIES]).agg(F.sum("tokens").alias("tokens")).toPandas()
+    number, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+    budget = (total or 0) * kept_share
+    if number > FEW_CELLS:
+        fitted = fit_table(cells, budget)
+    else:
+        table = cells.toPandas().sort_values(list(PROPERTIES), ignore_index=True)
+        tokens = table["tokens"].to_numpy(float)
+        codes = [np.unique(table[p], return_inverse=True)[1] for p in PROPERTIES]
+        targets = [flattened_targets(np.bincount(c, tokens), budget) for c in codes] if total else []
+        table["taken"] = fit_cells(tokens, codes, targets) if total else tokens
+        kinds = ", ".join(f"{p} string" for p in PROPERTIES) + ", tokens long, taken double"
+        fitted = F.broadcast(docs.sparkSession.createDataFrame(table.values.tolist(), kinds))
     cells.unpersist()
-    table = table.sort_values(list(PROPERTIES), ignore_index=True)
-    tokens = table["tokens"].to_numpy(float)
-    codes = [np.unique(table[p], return_inverse=True)[1] for p in PROPERTIES]
-    targets = [flattened_targets(np.bincount(c, tokens), total * kept_share) for c in codes] if len(table) else []
-    taken = fit_cells(tokens, codes, targets) if total else tokens
-    table["keep_probability"] = np.where(tokens > 0, taken / np.maximum(tokens, 1), kept_share)
-    kinds = ", ".join(f"_{p} string" for p in PROPERTIES) + ", keep_probability double"
-    rates = docs.sparkSession.createDataFrame(
-        table[[*PROPERTIES, "keep_probability"]].values.tolist(), kinds
-    )
-    matched = [pooled(p, named[p]) == F.col(f"_{p}") for p in PROPERTIES]
-    return docs.drop("keep_probability").join(F.broadcast(rates), matched, "left").drop(*[f"_{p}" for p in PROPERTIES])
+    rate = F.when(F.col("tokens") > 0, F.col("taken") / F.col("tokens")).otherwise(F.lit(kept_share))
+    rates = fitted.select(*[F.col(p).alias(f"_{p}") for p in PROPERTIES], rate.alias("keep_probability"))
+    matched = [named[p] == F.col(f"_{p}") for p in PROPERTIES]
+    return docs.drop("keep_probability").join(rates, matched, "left").drop(*[f"_{p}" for p in PROPERTIES])
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", kept_share: float = KEPT_SHARE) -> DataFrame:

@@ -190,6 +190,30 @@ def test_mix_keeps_every_row(spark, docs):
     assert len(got) == docs.count() and all(0 <= r.keep_probability <= 1 for r in got)
 
 
+def test_rare_sources_have_targets_of_their_own(spark, monkeypatch):
+    """One source with a third of the tokens and 600 small ones: each target follows its own source's size."""
+    rows = [("hot", "xx", "t", 300)] + [(f"s{i}", "xx", "t", 1) for i in range(600)]
+    table = spark.createDataFrame(rows, "source string, lang string, topic string, n_tokens long")
+    want = 0.5 * 900 * 300**0.7 / (300**0.7 + 600) / 300
+    for few in (mixing.FEW_CELLS, 0):  # in memory, then as a Spark table
+        monkeypatch.setattr(mixing, "FEW_CELLS", few)
+        got = {r.source: r.keep_probability for r in mixing.keep_probabilities(table).collect()}
+        assert got["hot"] == pytest.approx(want, rel=1e-3)
+        assert [got[f"s{i}"] for i in range(600)] == pytest.approx([(450 - 300 * want) / 600] * 600, rel=1e-3)
+
+
+def test_mixing_as_a_table_equals_mixing_in_memory(spark, monkeypatch):
+    pick = random.Random(8)
+    rows = [(pick.choice("aabcd"), pick.choice(["xx", "xx", "yy", None]), pick.choice("tuv"), pick.randint(0, 90)) for _ in range(60)]
+    table = spark.createDataFrame(list(enumerate(rows)), "id long, p struct<source:string,lang:string,topic:string,n_tokens:long>")
+    table = table.select("id", "p.*")
+    found = []
+    for few in (mixing.FEW_CELLS, 0):
+        monkeypatch.setattr(mixing, "FEW_CELLS", few)
+        found.append({r.id: r.keep_probability for r in mixing.keep_probabilities(table).collect()})
+    assert found[1] == pytest.approx(found[0], rel=1e-6)
+
+
 @pytest.mark.parametrize(
     "operation",
     [repeated_bytes.remove_repeats, similar.similar_documents, repeated_lines.remove_repeated_lines],
