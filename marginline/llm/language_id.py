@@ -147,7 +147,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     @F.arrow_udf(kind)
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         languages, code, weights, trust = shared.value
-        names = np.array([*languages, UNDETERMINED], dtype=object)
+        names = np.array(languages, dtype=object)
         for texts in columns:
             raw, offsets = text_bytes(texts)
             chosen, score = [], []
@@ -160,21 +160,21 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
                 odds = np.exp(-SHARPNESS * (loss - loss.min(axis=1, keepdims=True)))
                 best = loss.argmin(axis=1)
                 sure = 1 / odds.sum(axis=1)
-                for row in np.flatnonzero(seen[:, 0] < 50):
-                    if not any(map(str.isalpha, texts[start + int(row)].as_py() or "")):
-                        best[row], sure[row] = len(languages), 0.0
                 chosen.append(best)
                 score.append(sure)
             best = np.concatenate(chosen) if chosen else np.zeros(0, np.int64)
             sure = np.concatenate(score) if score else np.zeros(0)
-            unsure = (best < len(languages)) & (sure < AMBIGUOUS_BELOW)
             yield pa.StructArray.from_arrays(
-                [pa.array(names[best], pa.string()), pa.array(sure, pa.float64()), pa.array(unsure)],
+                [pa.array(names[best], pa.string()), pa.array(sure, pa.float64()), pa.array(sure < AMBIGUOUS_BELOW)],
                 ["lang_pred", "score", "ambiguous"],
             )
 
-    found = docs.withColumn("_language", predict(F.col(text_col)))
-    return found.withColumns({c: F.col(f"_language.{c}") for c in ("lang_pred", "score", "ambiguous")}).drop("_language")
+    nothing = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "ambiguous": F.lit(False)}
+    lettered = F.col(text_col).rlike(r"\p{L}")
+    found = docs.withColumns({"_language": predict(F.col(text_col)), "_lettered": lettered})
+    return found.withColumns(
+        {c: F.when(F.col("_lettered"), F.col(f"_language.{c}")).otherwise(none) for c, none in nothing.items()}
+    ).drop("_language", "_lettered")
 
 
 def held_out(doc_id: str = "doc_id"):

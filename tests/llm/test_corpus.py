@@ -157,6 +157,15 @@ def test_language_held_out(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_texts_without_letters_have_no_language(spark):
+    table = spark.createDataFrame([(1, "kalo miru teso", "xx"), (2, "strum brand fleck", "yy")], "doc_id long, text string, lang string")
+    signs = ["•" * 18, "— " * 400, "┌─┐│" * 3000, "🐍🎈" * 60, "12 !" * 500, "", None]
+    odd = spark.createDataFrame([*enumerate(signs), (100, "•" * 400 + "é")], "doc_id long, text string")
+    got = {r.doc_id: r for r in language_id.identify(odd, language_id.fit_languages(table)).collect()}
+    assert got.pop(100).lang_pred in ("xx", "yy")
+    assert [(r.lang_pred, r.score, r.ambiguous) for r in got.values()] == [("und", 0.0, False)] * len(signs)
+
+
 def test_quality_grades_held_out(spark):
     pick = random.Random(6)
     rows = []
