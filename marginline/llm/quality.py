@@ -2,11 +2,13 @@
 
 One weight per hashed text feature gives a text a single score; ordered thresholds on that score separate the
 grades. The model returns the expected grade and the probability of reaching each grade, by which texts are
-selected.
+selected. How the model is fitted, and the probability below which a text counts as toxic, are chosen on rated texts
+that are left out of the fit.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,9 +23,8 @@ BUCKETS = 1 << 20
 SLICE_BYTES = 1 << 19
 TRAINING_ROWS = 20_000
 LEAST_TEXTS = 5
-LEAST_DEVIATION = 7.0
-STEPS = 150
-KEEP_PROBABILITY = 0.5
+VALIDATION_FOLDS = 4
+REJECTED_SHARE = 0.02
 
 _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[65:91] = _LETTERS[97:123] = _LETTERS[128:] = True
@@ -32,9 +33,19 @@ _SIGNS[:33] = _SIGNS[48:58] = False
 WORDS, SIGNS = alphabet(_LETTERS), alphabet(_SIGNS)
 
 
+class Fitting(NamedTuple):
+    least_deviation: float = 7.0
+    steps: int = 150
+    penalty: float = 1e-4
+
+
+FITTINGS = (Fitting(), Fitting(7.0, 500, 1e-5), Fitting(5.5, 500, 1e-5))
+
+
 class GradeModel(NamedTuple):
     weights: np.ndarray
     thresholds: np.ndarray  # one fewer than grades, ascending
+    cut: float = 0.5  # texts less likely than this to be above grade 0 count as grade 0
 
 
 def text_features(raw: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -52,10 +63,10 @@ def text_features(raw: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def fit_grades(features: list[np.ndarray], grades: np.ndarray, steps: int = STEPS, penalty: float = 1e-4) -> GradeModel:
+def fit_grades(features: list[np.ndarray], grades: np.ndarray, fitting: Fitting = FITTINGS[0]) -> GradeModel:
     """Maximum likelihood by Adam steps over all rows.
 
-    Only features whose texts reach some grade more or less often than all do, by ``LEAST_DEVIATION`` standard errors, get
+    Only features whose texts reach some grade more or less often than all do, by ``least_deviation`` standard errors, get
     a weight; rare words would otherwise explain the training texts by heart.
     """
     top = int(grades.max())
@@ -67,7 +78,7 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, steps: int = STEP
         reached = grades >= step
         surplus = np.bincount(flat, (reached - reached.mean())[row], minlength=BUCKETS)
         deviation = np.maximum(deviation, np.abs(surplus) / np.sqrt(np.maximum(seen, 1)) / max(reached.std(), 1e-9))
-    known = np.flatnonzero((seen >= LEAST_TEXTS) & (deviation >= LEAST_DEVIATION))
+    known = np.flatnonzero((seen >= LEAST_TEXTS) & (deviation >= fitting.least_deviation))
     place = np.full(BUCKETS, -1)
     place[known] = np.arange(len(known))
     use = place[flat] >= 0
@@ -79,7 +90,7 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, steps: int = STEP
     value[len(known)] = logits[0]
     value[len(known) + 1 :] = np.log(np.maximum(np.diff(logits), 1e-2))
     slope, square = np.zeros_like(value), np.zeros_like(value)
-    for step in range(1, steps + 1):
+    for step in range(1, fitting.steps + 1):
         weights, cuts = value[: len(known)], _thresholds(value[len(known) :])
         score = np.bincount(row, weights[column], minlength=rows)
         below = 1 / (1 + np.exp(np.clip(score[:, None] - cuts, -30, 30)))
@@ -93,7 +104,7 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, steps: int = STEP
         by_cut[each, grades] += lower
         cut_slope = by_cut[:, 1:-1].mean(axis=0)
         gradient = np.empty_like(value)
-        gradient[: len(known)] = np.bincount(column, (upper - lower)[row], minlength=len(known)) / rows + penalty * weights
+        gradient[: len(known)] = np.bincount(column, (upper - lower)[row], minlength=len(known)) / rows + fitting.penalty * weights
         gradient[len(known)] = cut_slope.sum()
         for k in range(1, top):
             gradient[len(known) + k] = cut_slope[k:].sum() * np.exp(value[len(known) + k])
@@ -109,6 +120,44 @@ def _thresholds(value: np.ndarray) -> np.ndarray:
     return value[0] + np.concatenate([[0.0], np.cumsum(np.exp(value[1:]))])
 
 
+def above_lowest(model: GradeModel, features: list[np.ndarray]) -> np.ndarray:
+    """Each text's probability of being above grade 0."""
+    scores = np.array([model.weights[f].sum() for f in features], dtype=float)
+    return 1 / (1 + np.exp(np.clip(model.thresholds[0] - scores, -30, 30)))
+
+
+def best_cut(chance: np.ndarray, lowest: np.ndarray, rejected_share: float = REJECTED_SHARE) -> tuple[float, float]:
+    """The cut that finds the most texts of grade 0 while at most ``rejected_share`` of the others fall below it, and the share found.
+
+    Of cuts that find as many it is the one that rejects the fewest others.
+    """
+    others = np.sort(chance[~lowest])
+    limit = others[int(rejected_share * len(others))]
+    found = chance[lowest & (chance < limit)]
+    if not len(found):
+        return float(limit), 0.0
+    return float(found.max() + chance[chance > found.max()].min()) / 2, len(found) / lowest.sum()
+
+
+def fit_validated(features: list[np.ndarray], grades: np.ndarray) -> GradeModel:
+    """Fit on all rows, in the way and with the cut that find most texts of grade 0 in a fold left out of trial fits.
+
+    Texts with the same features are in the same fold. Without texts of grade 0 and others in both parts, nothing is chosen.
+    """
+    apart = np.array([zlib.crc32(f.tobytes()) % VALIDATION_FOLDS == 0 for f in features])
+    lowest = grades == 0
+    if any(len(np.unique(lowest[part])) < 2 for part in (apart, ~apart)):
+        return fit_grades(features, grades)
+    fit_on, check_on = ([f for f, a in zip(features, apart) if a == side] for side in (False, True))
+    best, most = (FITTINGS[0], 0.5), -1.0
+    for fitting in FITTINGS:
+        chance = above_lowest(fit_grades(fit_on, grades[~apart], fitting), check_on)
+        cut, found = best_cut(chance, lowest[apart])
+        if found > most:
+            best, most = (fitting, cut), found
+    return fit_grades(features, grades, best[0])._replace(cut=best[1])
+
+
 def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", training_rows: int = TRAINING_ROWS) -> GradeModel:
     """Fit on a sample of about ``training_rows`` rated documents, chosen by a hash of their id.
 
@@ -138,7 +187,7 @@ def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", training_
         raise ValueError("no rated document found")
     rows = rows.sort_by([("features", "ascending"), ("grade", "ascending")])  # the same model for any row order
     features = [np.frombuffer(f, np.int32) for f in rows["features"].to_pylist()]
-    return fit_grades(features, rows["grade"].to_numpy())
+    return fit_validated(features, rows["grade"].to_numpy())
 
 
 def grade(docs: DataFrame, model: GradeModel, text_col: str = "text") -> DataFrame:
@@ -150,7 +199,7 @@ def grade(docs: DataFrame, model: GradeModel, text_col: str = "text") -> DataFra
 
     @F.arrow_udf("array<double>")
     def reach(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        weights, thresholds = shared.value
+        weights, thresholds, _ = shared.value
         for texts in columns:
             raw, offsets = text_bytes(texts)
             scores = [weights[f].sum() for a, b in slices(offsets, SLICE_BYTES)
@@ -168,14 +217,15 @@ def grade_from_labels() -> Column:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's expected grade and whether it is kept: more likely than not above the toxic grade."""
+    """Every document's expected grade and whether it is kept: likely enough above the toxic grade, by the model's cut."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    graded = grade(docs, train(docs, labels.withColumn("grade", grade_from_labels())))
+    model = train(docs, labels.withColumn("grade", grade_from_labels()))
+    graded = grade(docs, model)
     return graded.select(
         "doc_id",
         "expected_grade",
         F.get("reaches", F.lit(0)).alias("p_not_toxic"),
         F.get("reaches", F.lit(1)).alias("p_good"),
-        (F.get("reaches", F.lit(0)) >= KEEP_PROBABILITY).alias("keep"),
+        (F.get("reaches", F.lit(0)) >= model.cut).alias("keep"),
     )

@@ -183,6 +183,20 @@ def test_quality_grades_held_out(spark):
     assert all(r.reaches == sorted(r.reaches, reverse=True) for r in got)
 
 
+def test_most_texts_of_the_lowest_grade_are_found():
+    """Made-up texts as feature numbers: a tenth are of grade 0, and each of those has two of 50 words that only they use."""
+    pick = np.random.default_rng(4)
+    grades = np.where(np.arange(4000) % 10 == 0, 0, 1 + pick.integers(0, 2, 4000))
+    features = [
+        np.unique(np.concatenate([pick.integers(100, 900, 30), pick.choice(50, 2 * (g == 0), replace=False)])).astype(np.int32)
+        for g in grades
+    ]
+    model = quality.fit_validated(features[:2000], grades[:2000])
+    low = quality.above_lowest(model, features[2000:]) < model.cut
+    assert low[grades[2000:] == 0].mean() > 0.9
+    assert low[grades[2000:] > 0].mean() < 0.04
+
+
 def test_mixing_meets_targets():
     tokens = np.array([100.0, 300, 50, 550])
     codes = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
