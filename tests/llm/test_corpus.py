@@ -225,6 +225,25 @@ def test_rare_sources_have_targets_of_their_own(spark, monkeypatch):
         assert [got[f"s{i}"] for i in range(600)] == pytest.approx([(450 - 300 * want) / 600] * 600, rel=1e-3)
 
 
+@pytest.mark.parametrize("few, kept_share", [(mixing.FEW_CELLS, 0.5), (0, 0.1)])
+def test_mix_meets_given_shares_and_topics(spark, monkeypatch, few, kept_share):
+    monkeypatch.setattr(mixing, "FEW_CELLS", few)
+    rows = [(i, "ka lo mi ru", "ab"[i % 7 == 0], "yy" if i % 5 == 0 else "xx", "rare" if i % 10 == 3 else "usual") for i in range(700)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
+    got = mixing.mix(table, kept_share=kept_share, shares={"lang": {"yy": 0.6}, "topic": {"rare": 0.25}}).collect()
+    assert {r.doc_id: r.topic for r in got} == {r[0]: r[4] for r in rows}
+    total = sum(r.keep_probability for r in got)
+    assert sum(r.keep_probability for r in got if r.lang == "yy") / total == pytest.approx(0.6, rel=0.01)
+    assert sum(r.keep_probability for r in got if r.topic == "rare") / total == pytest.approx(0.25, rel=0.01)
+
+
+def test_mix_refuses_shares_that_no_mix_can_have(docs):
+    table = docs.withColumns({"source": F.lit("web"), "lang": F.lit("xx")})
+    for shares in ({"lang": {"xx": 0.7, "yy": 0.6}}, {"lang": {"yy": 0.5}}, {"lang": {"xx": 0.5}}, {"size": {"big": 1.0}}):
+        with pytest.raises(ValueError):
+            mixing.mix(table, shares=shares)
+
+
 def test_mixing_as_a_table_equals_mixing_in_memory(spark, monkeypatch):
     pick = random.Random(8)
     rows = [(pick.choice("aabcd"), pick.choice(["xx", "xx", "yy", None]), pick.choice("tuv"), pick.randint(0, 90)) for _ in range(60)]
