@@ -57,9 +57,13 @@ def test_clusters_equal_a_plain_computation(spark):
     assert clusters(table, count=3, rounds=0) == plain_clusters(rows, 3, 0)
 
 
-def test_large_components_stay_exact(spark):
-    rows = vectors(2, 40, size=3e6)
-    assert clusters(spark.createDataFrame(rows, SCHEMA)) == plain_clusters(rows, 16, 3)
+def test_large_components_stay_exact_and_sums_beyond_64_bits_are_null(spark):
+    for size in (3e5, 3e6):
+        rows = vectors(2, 40, size)
+        want = plain_clusters(rows, 16, 3)
+        fitting = {i: (*(v if v < 1 << 63 else None for v in r[:4]), r[4]) for i, r in want.items()}
+        assert clusters(spark.createDataFrame(rows, SCHEMA)) == fitting
+        assert (fitting == want) == (size == 3e5)
 
 
 def test_fewer_vectors_than_centroids_and_none(spark):
