@@ -8,6 +8,8 @@ Until then groups with gaps exchange documents and are packed again.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marginline.llm.remembered import Remembered
 from marginline.session import work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -25,38 +28,25 @@ END_ID = 1
 GROUP_PIECES = 500_000
 EXCHANGES = 6
 PLACED = "item long, length long, sequence_id long, offset long, open boolean"
-REMEMBERED_WORDS = 200_000
-LONGEST_REMEMBERED = 64
+REMEMBERED_WORDS = 500_000
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+WORDS = re.compile(f"[{LETTERS}]+(?=[ ,.;:!?\n]|\\Z)|[,.;:!?\n]+(?=[ {LETTERS}]|\\Z)|[^ ]+")
 
 
-class WordIds(dict):
-    """Token ids, as little-endian 32-bit numbers, of each space-delimited word seen.
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> Remembered:
+    """Token ids of each word, as little-endian 32-bit numbers; kept between a worker's tasks.
 
-    No token of a vocabulary that drops white space reaches across a space, so a text's ids are its words' ids in a row.
+    No token reaches across one of the cuts that ``WORDS`` makes, so a text's ids are its words' ids in a row.
     """
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-    def __init__(self, definition: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def of_text(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, text.split(" "))) if text else b""
+    def encoded(word: str) -> bytes:
+        return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
-
-@lru_cache(maxsize=1)
-def word_ids(definition: str) -> WordIds:
-    """Kept between a worker's tasks."""
-    return WordIds(definition)
+    return Remembered(encoded, REMEMBERED_WORDS)
 
 
 def token_pieces(
@@ -66,7 +56,7 @@ def token_pieces(
 
     The text column gives way to ``piece`` (from 0), ``start`` (tokens before it), ``length`` and ``ids`` (little-endian
     32-bit numbers). Other columns of these names are replaced. Null and empty texts are one piece of ``end_id`` alone.
-    The tokenizer must drop white space, as those that mark the ends of words do.
+    The tokenizer must drop white space and join no letter to a punctuation mark, as those that mark the ends of words do.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -76,7 +66,7 @@ def token_pieces(
     def pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = word_ids(definition.value)
         for texts in columns:
-            whole = (known.of_text(t.as_py()) + end for t in texts)
+            whole = (b"".join(map(known.__getitem__, WORDS.findall(t.as_py() or ""))) + end for t in texts)
             yield pa.array([[ids[i : i + width] for i in range(0, len(ids), width)] for ids in whole], pa.list_(pa.binary()))
 
     names = ("piece", "start", "length", "ids")
