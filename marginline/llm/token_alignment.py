@@ -7,11 +7,11 @@ share bytes are linked; how many documents link two token ids tells which ids st
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from array import array
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -24,18 +24,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marginline.llm.remembered import Remembered
 from marginline.session import work_dir
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 PIECE_SPACE = "▁"
-PAIRS_AT_ONCE = 5_000_000
-REMEMBERED_PARTS = 500_000
-LONGEST_REMEMBERED = 64
+LINKS_AT_ONCE = 5_000_000
+REMEMBERED_PARTS = 250_000
 WHITE = "\t-\r \x85\xa0  -     　"
 WORD_END = re.compile(f"(?<=[^{WHITE}]) (?=.)", re.DOTALL)
 JOINED_WORDS = re.compile(f"[^{WHITE}] ".encode())
-COUNTS = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, alignment string"
+OWN = (
+    "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, groups string, links binary, times binary"
+)
 
 # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as the characters from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -73,20 +75,19 @@ def shared_groups(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int,
 
 
 class Part(NamedTuple):
-    """What a stretch of text adds to its document; ``links`` holds ``a << 32 | b`` for every linked occurrence, as the
-    bytes of 64-bit numbers."""
+    """What a stretch of text adds to its document; ``links`` has the number of every linked occurrence's pair of ids."""
 
     n_a: int
     n_b: int
     n_groups: int
-    alignment: str
+    groups: str
     links: bytes
 
 
 NOTHING = Part(0, 0, 0, "", b"")
 
 
-class Parts(dict):
+class Parts:
     """Each stretch of text seen with its aligned tokens; None where the tokens don't spell the text.
 
     A space after a word starts a new token in most vocabularies. Both sides then always share the end of that word, so
@@ -94,29 +95,23 @@ class Parts(dict):
     """
 
     def __init__(self, byte_level: str, pieces: bytes):
-        super().__init__()
         self.a = Tokenizer.from_str(byte_level)
         self.a.encode_special_tokens = True
         self.a.no_truncation()
         self.a.no_padding()
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        self.b_size = self.b.get_piece_size()
         names = self.a.get_vocab(with_added_tokens=True)
         self.a_bytes = {i: bytes(map(BYTE_OF.__getitem__, name)) for name, i in names.items()}
         self.b_bytes = [
             bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
             else self.b.id_to_piece(i).replace(PIECE_SPACE, " ").encode()
-            for i in range(self.b.get_piece_size())
+            for i in range(self.b_size)
         ]
+        self.link_type = "I" if len(names) * self.b_size <= 1 << 32 else "Q"
+        self.known = Remembered(self.aligned, REMEMBERED_PARTS)
         self.by_word = not any(map(JOINED_WORDS.search, [*self.a_bytes.values(), *self.b_bytes]))
 
-    def __missing__(self, text: str) -> Part | None:
-        part = self.aligned(text)
-        if len(text) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_PARTS:
-                self.clear()
-            self[text] = part
-        return part
-
     def aligned(self, text: str) -> Part | None:
         spaced = " " + text
         a, b = self.a.encode(spaced, add_special_tokens=False).ids, self.b.encode(text)
@@ -124,10 +119,10 @@ class Parts(dict):
         if not b"".join(a_bytes) == b"".join(b_bytes) == spaced.encode():
             return None
         a_ends, b_ends = [*accumulate(map(len, a_bytes))], [*accumulate(map(len, b_bytes))]
-        groups, links = shared_groups(a_ends, b_ends), array("q")
+        groups, links = shared_groups(a_ends, b_ends), array(self.link_type)
         for i, a1, j, b1 in groups:
             while i < a1:
-                links.append(a[i] << 32 | b[j])
+                links.append(a[i] * self.b_size + b[j])
                 i, j = i + (a_ends[i] <= b_ends[j]), j + (b_ends[j] <= a_ends[i])
         a_names, b_names = [*map(str, a)], [*map(str, b)]
         written = [f"{','.join(a_names[a0:a1])}|{','.join(b_names[b0:b1])}" for a0, a1, b0, b1 in groups]
@@ -137,7 +132,7 @@ class Parts(dict):
         """The text's parts in order; none if the text is null or empty or any of its tokens don't spell it."""
         if not text:
             return []
-        found = [*map(self.__getitem__, WORD_END.split(text) if self.by_word else [text])]
+        found = [*map(self.known.__getitem__, WORD_END.split(text) if self.by_word else [text])]
         return [] if None in found else found
 
 
@@ -147,110 +142,126 @@ def known_parts(byte_level: str, pieces: bytes) -> Parts:
     return Parts(byte_level, pieces)
 
 
-class LinkCounts:
-    """Some links' document counts, and which of them are the highest of their first id."""
+def encoded(vocabularies: object, with_groups: bool) -> object:
+    """Arrow function of a text column: each text's own figures, its different links and how often it has each."""
 
-    def __init__(self, links: np.ndarray, docs: np.ndarray, best: np.ndarray):
-        order = np.argsort(links)
-        self.links, self.docs, self.best = links[order], docs[order], best[order]
+    @F.arrow_udf(OWN)
+    def own(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = known_parts(*vocabularies.value)
 
-    def sums(self, links: np.ndarray) -> tuple[int, int]:
-        """How many of the links are best ones, and their summed counts; links that are not held here add nothing."""
-        place = np.minimum(np.searchsorted(self.links, links), max(len(self.links) - 1, 0))
-        held = place[self.links[place] == links] if len(self.links) else place[:0]
-        return int(self.best[held].sum()), int(self.docs[held].sum())
+        def row(text: str | None) -> tuple:
+            n_a, n_b, n_groups, groups, links = zip(*known.of_text(text) or [NOTHING])
+            link, times = np.unique(np.frombuffer(b"".join(links), known.link_type), return_counts=True)
+            written = ";".join(groups)
+            digest = hashlib.sha256(written.encode()).hexdigest() if written else ""
+            return (
+                sum(n_a), sum(n_b), sum(n_groups), int(times.sum()), digest, written if with_groups else None,
+                link.tobytes(), times.astype(np.uint32).tobytes(),
+            )
+
+        names = [field.split()[0] for field in OWN.split(", ")]
+        types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.binary()] * 2
+        for texts in columns:
+            values = zip(*(row(t.as_py()) for t in texts)) if len(texts) else [[]] * len(names)
+            yield pa.StructArray.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names)
 
+    return own
 
-def link_counts(texts: DataFrame, vocabularies: object) -> DataFrame:
-    """How many rows of the only column link each pair of token ids: ``a``, ``b``, ``docs``, and ``best`` if no other
-    ``b`` has more for that ``a``. Every task counts its own rows first."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = known_parts(*vocabularies.value), Counter()
+def numbers(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers that a column of binary values holds, and how many each value has."""
+    size = np.dtype(kind).itemsize
+    values = column.cast(pa.large_binary())
+    offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset : values.offset + len(values) + 1]
+    data = values.buffers()[2]
+    raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if len(values) and data is not None else b""
+    return np.frombuffer(raw, kind), np.diff(offsets) // size
+
 
-        def rows() -> pa.RecordBatch:
-            link = np.fromiter(counts, np.int64, len(counts))
-            docs = np.fromiter(counts.values(), np.int64, len(counts))
-            return pa.RecordBatch.from_arrays([*map(pa.array, (link >> 32, link & 0xFFFFFFFF, docs))], ["a", "b", "docs"])
+def link_counts(links: DataFrame, kind: str, b_size: int) -> DataFrame:
+    """How many rows of the only column have each link: ``link``, ``docs``, and ``best`` if no other b is linked to its a
+    in more. Every batch is counted before anything is shuffled."""
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column(0):
-                different = {part.links for part in known.of_text(text.as_py())}
-                counts.update(np.unique(np.frombuffer(b"".join(different), np.int64)).tolist())
-            if len(counts) > PAIRS_AT_ONCE // 4:
-                yield rows()
-                counts.clear()
-        yield rows()
-
-    summed = texts.mapInArrow(counted, "a long, b long, docs long").groupBy("a", "b").agg(F.sum("docs").alias("docs"))
-    highest = F.max("docs").over(Window.partitionBy("a"))
+            link, docs = np.unique(numbers(batch.column(0), kind)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(link.astype(np.int64)), pa.array(docs)], ["link", "docs"])
+
+    summed = links.mapInArrow(counted, "link long, docs long").groupBy("link").agg(F.sum("docs").alias("docs"))
+    highest = F.max("docs").over(Window.partitionBy(F.floor(F.col("link") / b_size)))
     return summed.withColumn("best", F.col("docs") == highest)
 
 
+def summed(counts: object, kind: str) -> object:
+    """Arrow function of links and their numbers of times: how many are best ones, and their counts in all."""
+
+    @F.arrow_udf("n_best long, count_sum long")
+    def sums(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        held, docs, best = counts.value
+        for links, times in columns:
+            link, sizes = numbers(links, kind)
+            place = np.minimum(np.searchsorted(held, link), len(held) - 1)
+            repeats = np.where(held[place] == link, numbers(times, "I")[0], 0) if len(held) else np.zeros(0, np.int64)
+            ends = np.cumsum(sizes)
+            totals = [np.append(0, np.cumsum(repeats * values[place])) for values in (best, docs)]
+            yield pa.StructArray.from_arrays([pa.array(t[ends] - t[ends - sizes]) for t in totals], ["n_best", "count_sum"])
+
+    return sums
+
+
 def align_tokens(
-    docs: DataFrame, byte_level_path: str, piece_path: str, text_col: str = "text", pairs_at_once: int = PAIRS_AT_ONCE
+    docs: DataFrame, byte_level_path: str, piece_path: str, text_col: str = "text", with_groups: bool = False,
+    links_at_once: int = LINKS_AT_ONCE,
 ) -> DataFrame:
     """Each text's alignment between a byte-level vocabulary (a) and a SentencePiece vocabulary (b).
 
-    Both encode the text after one space, without special tokens. Adds ``n_a`` and ``n_b`` (tokens), ``n_groups``,
-    ``n_links`` (pairs of token occurrences that share bytes), ``n_best`` (links whose ids no other b is linked to in
-    more documents), ``count_sum`` (the documents that have each link's ids, summed over links) and ``alignment``: the
-    groups as ``a1,a2|b1;a3|b2,b3``. Columns of these names are replaced, all others stay. Null and empty texts, and
-    those that either side's tokens don't spell, have no tokens: zeros and an empty alignment. Repeated rows count each.
+    Both encode the text after one space, without special tokens. The text column gives way to ``n_a`` and ``n_b``
+    (tokens), ``n_groups``, ``n_links`` (pairs of token occurrences that share bytes), ``n_best`` (links to the b that
+    most documents link to that a, ties included), ``count_sum`` (the documents that have each link's ids, summed over
+    links), ``groups_sha256``, and with ``with_groups`` the ``groups`` themselves, written ``a1,a2|b1;a3|b2,b3``. Other
+    columns of these names are replaced. Null and empty texts, and those that either side's tokens don't spell, have no
+    tokens: zeros and an empty digest. Repeated rows count each.
 
-    Texts are encoded twice, to count links and to sum those counts up; neither shuffles texts. Counts go to every task
-    in blocks of ``pairs_at_once``. Vocabularies, not the number of texts, limit how many there are; after each
-    block but the last the table is stored.
+    Texts are encoded once and never shuffled. Their links are stored in the shared folder, counted, and summed up against
+    the counts, ``links_at_once`` of which go to every task at a time. Vocabularies, not the number of texts, limit how
+    many there are; the table is stored again after each such block but the last.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "alignment")
+
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
     with open(byte_level_path, encoding="utf-8") as a, open(piece_path, "rb") as b:
-        vocabularies = spark.sparkContext.broadcast((a.read(), b.read()))
-    link_counts(docs.select(text_col), vocabularies).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-    blocks = max(1, -(-links.count() // pairs_at_once))
-    found = docs
+        definitions = a.read(), b.read()
+    parts = known_parts(*definitions)
+    kind, b_size = parts.link_type, parts.b_size
+    vocabularies = spark.sparkContext.broadcast(definitions)
+
+    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", *["groups"] * with_groups]
+    others = [c for c in docs.columns if c not in (*names, text_col)]
+    row = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(None)
+    found = stored("texts", docs.select(row.alias("row"), encoded(vocabularies, with_groups)(F.col(text_col)).alias("own")))
+    counts = stored("counts", link_counts(found.select("own.links"), kind, b_size))
+    zero = F.lit(0).cast("long")
+    found = found.withColumn("sums", F.struct(zero.alias("n_best"), zero.alias("count_sum")))
+    blocks = max(1, -(-counts.count() // links_at_once))
     for block in range(blocks):
-        own = links.where(F.pmod(F.xxhash64("a", "b"), F.lit(blocks)) == block)
-        columns = own.select(F.shiftleft("a", 32).bitwiseOR(F.col("b")), "docs", "best").toArrow().columns
-        counts = spark.sparkContext.broadcast(LinkCounts(*(c.to_numpy() for c in columns)))
-        sums = found.withColumn("alignment", alignment_udf(vocabularies, counts)(F.col(text_col)))
-        names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "alignment"]
-        added = {n: F.col(f"alignment.{n}") for n in names}
-        if block:
-            added |= {n: F.col(n) + added[n] for n in ("n_best", "count_sum")}
-        found = sums.withColumns(added)
+        own = counts.where(F.pmod(F.xxhash64("link"), F.lit(blocks)) == block)
+        held = spark.sparkContext.broadcast([c.to_numpy() for c in own.orderBy("link").toArrow().columns])
+        more = summed(held, kind)(F.col("own.links"), F.col("own.times"))
+        found = found.withColumn("more", more).withColumn("sums", F.struct(*[
+            (F.col(f"sums.{n}") + F.col(f"more.{n}")).alias(n) for n in ("n_best", "count_sum")
+        ])).drop("more")
         if block < blocks - 1:
-            found.write.parquet(f"{folder}/block-{block}")
-            found = spark.read.parquet(f"{folder}/block-{block}")
-    return found
-
-
-def alignment_udf(vocabularies: object, counts: object) -> object:
-    """Arrow function of a text column with the columns that ``align_tokens`` adds."""
-
-    @F.arrow_udf(COUNTS)
-    def aligned(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, held = known_parts(*vocabularies.value), counts.value
-
-        def row(text: str | None) -> tuple:
-            n_a, n_b, n_groups, alignment, raw = zip(*known.of_text(text) or [NOTHING])
-            links = np.frombuffer(b"".join(raw), np.int64)
-            return sum(n_a), sum(n_b), sum(n_groups), len(links), *held.sums(links), ";".join(alignment)
-
-        names = [field.split()[0] for field in COUNTS.split(", ")]
-        for texts in columns:
-            values = zip(*(row(t.as_py()) for t in texts)) if len(texts) else [[]] * len(names)
-            types = [pa.int64()] * (len(names) - 1) + [pa.string()]
-            yield pa.StructArray.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names)
-
-    return aligned
+            found = stored(f"block-{block}", found)
+    places = {n: F.col(f"{'sums' if n in ('n_best', 'count_sum') else 'own'}.{n}").alias(n) for n in names}
+    return found.select(*[F.col(f"row.`{c}`") for c in others], *places.values())
 
 
 def document_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of two vocabularies match in every document, with a digest of the alignment."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    found = align_tokens(docs, os.path.join(folder, BYTE_LEVEL_FILE), os.path.join(folder, PIECE_FILE))
-    digest = F.when(F.col("alignment") == "", "").otherwise(F.sha2("alignment", 256)).alias("groups_sha256")
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+    return align_tokens(docs, os.path.join(folder, BYTE_LEVEL_FILE), os.path.join(folder, PIECE_FILE))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -66,14 +67,15 @@ def plain_alignment(texts: list[str | None]) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("pairs_at_once", [token_alignment.PAIRS_AT_ONCE, 100])
-def test_alignment_equals_a_plain_computation(spark, texts, pairs_at_once):
+@pytest.mark.parametrize("links_at_once", [token_alignment.LINKS_AT_ONCE, 100])
+def test_alignment_equals_a_plain_computation(spark, texts, links_at_once):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     docs = docs.selectExpr("*", "'kept' as other", "'old' as n_a")
-    rows = token_alignment.align_tokens(docs, *PATHS, pairs_at_once=pairs_at_once).orderBy("doc_id").collect()
+    rows = token_alignment.align_tokens(docs, *PATHS, with_groups=True, links_at_once=links_at_once).orderBy("doc_id").collect()
     assert [(r.doc_id, r.other) for r in rows] == [(i, "kept") for i in range(len(texts))]
-    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "alignment"]
+    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
     assert [tuple(r[n] for n in names) for r in rows] == plain_alignment(texts)
+    assert all(r.groups_sha256 == (hashlib.sha256(r.groups.encode()).hexdigest() if r.groups else "") for r in rows)
     assert rows[3].n_links == 0 and rows[4].n_links > 0
 
 
@@ -84,7 +86,7 @@ def test_whole_texts_align_like_their_words(texts):
     for text in texts:
         if text:
             whole, parts = known.aligned(text), known.of_text(text)
-            assert (whole.alignment if whole else "") == ";".join(p.alignment for p in parts)
+            assert (whole.groups if whole else "") == ";".join(p.groups for p in parts)
 
 
 def test_no_texts(spark):
