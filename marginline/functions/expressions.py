@@ -76,6 +76,16 @@ def bet_result(line: str | Column, actual: str | Column, predicted: str | Column
     return F.when(F.coalesce(win_neg | win_pos, F.lit(False)), F.lit("Win")).otherwise(F.lit("Lose"))
 
 
+def backed_side(line: str | Column, predicted: str | Column) -> Column:
+    """'home' or 'away', whichever the prediction favours against the line; NULL without a line or with a zero line.
+
+    A prediction exactly on the line goes the way ``bet_result`` grades it.
+    """
+    s, p = nan_to_null(col(line)), col(predicted)
+    home = F.when(s < 0, p > s).when(s > 0, p >= s)
+    return F.when(home, F.lit("home")).when(~home, F.lit("away"))
+
+
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """numerator / denominator, NULL when either is NULL or the denominator is 0."""
     return F.try_divide(col(numerator), col(denominator))

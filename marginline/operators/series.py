@@ -29,15 +29,16 @@ def team_trailing(
     widths: Sequence[int] = WIDTHS,
     keep: Sequence[str] = ("game_id", "team"),
     chunk_rows: int = 1024,
+    counted: str | None = None,
 ) -> DataFrame:
     """Trailing means per team over its games, excluding the current game.
 
     ``values`` maps each column to its weight column (None for a plain mean). Outputs are
-    named ``<value>_<n>w_avg``.
+    named ``<value>_<n>w_avg``. With ``counted``, only games where that column is true are looked back on.
     """
     specs = trailing_specs(values, widths)
     return trailing_means(
-        team_rows, ["team"], GAME_ORDER, specs, block=GAME_BLOCK, chunk_rows=chunk_rows, keep=list(keep)
+        team_rows, ["team"], GAME_ORDER, specs, block=GAME_BLOCK, chunk_rows=chunk_rows, keep=list(keep), counted=counted
     )
 
 

@@ -28,20 +28,29 @@ from pyspark.sql import functions as F
 
 from marginline.functions.expressions import col
 
-_POS, _OFFSET, _CHUNK, _HALO = "_series_pos", "_block_offset", "_series_chunk", "_series_halo"
+POSITION = "_series_pos"
+_POS, _OFFSET, _CHUNK, _HALO = POSITION, "_block_offset", "_series_chunk", "_series_halo"
 
 
 def series_position(
-    df: DataFrame, entity: Sequence[str], block: Sequence[str | Column], order: Sequence[str | Column]
+    df: DataFrame,
+    entity: Sequence[str],
+    block: Sequence[str | Column],
+    order: Sequence[str | Column],
+    counted: str | None = None,
 ) -> DataFrame:
     """Add ``_series_pos``, the 0-based position of each row in its entity's series.
 
     ``block`` must be a coarsening of ``order``: sorting by ``block`` then ``order`` is the
     same as sorting by ``order``. Block values may be NULL (sorted first).
+
+    ``counted`` names a boolean column: only rows where it is true take a position, and every other row
+    gets that of the next counted row, so that it can look back over the counted rows before it.
     """
+    one = F.lit(1) if counted is None else F.coalesce(F.col(counted).cast("int"), F.lit(0))
     block_names = [f"_block_{i}" for i in range(len(block))]
     keyed = df.select("*", *[col(b).alias(n) for b, n in zip(block, block_names)])
-    counts = keyed.groupBy(*entity, *block_names).count()
+    counts = keyed.groupBy(*entity, *block_names).agg(F.sum(one).alias("count"))
     before = Window.partitionBy(*entity).orderBy(*block_names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *entity, *block_names, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(_OFFSET)
@@ -49,9 +58,12 @@ def series_position(
     cond = [keyed[c].eqNullSafe(offsets[c]) for c in [*entity, *block_names]]
     joined = keyed.join(offsets, cond, "inner").select(keyed["*"], offsets[_OFFSET])
     within = Window.partitionBy(*entity, *block_names).orderBy(*[col(o) for o in order])
+    earlier = F.row_number().over(within) - F.lit(1)
+    if counted is not None:
+        earlier = F.coalesce(F.sum(one).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return joined.select(
         *[c for c in df.columns],
-        (F.col(_OFFSET) + F.row_number().over(within) - F.lit(1)).alias(_POS),
+        (F.col(_OFFSET) + earlier).alias(_POS),
     )
 
 
@@ -78,12 +90,16 @@ def trailing_means(
     block: Sequence[str | Column] | None = None,
     chunk_rows: int = 1024,
     keep: Sequence[str] | None = None,
+    counted: str | None = None,
 ) -> DataFrame:
     """Add every trailing mean in ``specs`` to ``df`` (one output row per input row).
 
     ``keep`` selects the input columns to carry (default: all). Values and weights are read
     with NaN as NULL. All specs share one partitioning and ordering, so Spark evaluates
     them in a single window operator per frame width.
+
+    With ``counted``, a boolean column, the means cover only the last ``n`` rows where it is true; the others get their
+    means but never enter one.
     """
     if not specs:
         return df
@@ -95,7 +111,7 @@ def trailing_means(
     if block is None:
         block = order[:1]
     # Column pruning is left to the optimizer: only keep, entity, order and the values reach the scan.
-    pos = series_position(df, entity, block, order)
+    pos = series_position(df, entity, block, order, counted)
 
     chunk = F.floor(F.col(_POS) / F.lit(chunk_rows))
     in_halo = (F.col(_POS) % F.lit(chunk_rows)) >= F.lit(chunk_rows - n_max)
@@ -106,13 +122,17 @@ def trailing_means(
     # keeps plan construction fast however many means are requested. Values and weights are read
     # with NaN as NULL.
     clean = {c: f"__v{i}" for i, c in enumerate(needed)}
+    unless = "" if counted is None else f"WHEN NOT coalesce({_q(counted)}, false) THEN NULL "
     cleaned = expanded.selectExpr(
-        "*", *[f"nanvl(CAST({_q(c)} AS DOUBLE), CAST(NULL AS DOUBLE)) AS {v}" for c, v in clean.items()]
+        "*", *[f"CASE {unless}WHEN NOT isnan(CAST({_q(c)} AS DOUBLE)) THEN CAST({_q(c)} AS DOUBLE) END AS {v}"
+               for c, v in clean.items()]
     )
+    # Uncounted rows share the position of the next counted row, so their frames go by position and not by row.
+    kind = "ROWS" if counted is None else "RANGE"
     partition = ", ".join(_q(c) for c in [*entity, _CHUNK])
     outs = []
     for spec in specs:
-        frame = f"(PARTITION BY {partition} ORDER BY {_POS} ROWS BETWEEN {spec.n} PRECEDING AND 1 PRECEDING)"
+        frame = f"(PARTITION BY {partition} ORDER BY {_POS} {kind} BETWEEN {spec.n} PRECEDING AND 1 PRECEDING)"
         x = clean[spec.value]
         if spec.weight is None:
             expr = f"CASE WHEN count({x}) OVER {frame} = {spec.n} THEN avg({x}) OVER {frame} END"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginline.operators import features, ratings
+from marginline.operators import catalogue, features, ratings
 from marginline.plans.box_score import HEADER_WITH
 from marginline.plans.form import PREGAME_FORM_BASIC_SQL, pregame_form_basic
 from marginline.plans.inputs import PlayTables
@@ -34,6 +34,23 @@ def build_game_features(spark: SparkSession, data_dir: str, dest: str | None = N
     return spark.read.parquet(version)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and side, how many games have each pre-game feature, with its mean and spread.
+
+    A jump between seasons points to a change in the feed. Features are the metric catalogue's trailing means and
+    momentum ratios, and the pre-game rating.
+    """
+    t = PlayTables(spark, data_dir)
+    values, ratios = catalogue.form_values(), catalogue.ratio_values()
+    form = features.team_form(
+        t.team_stats(), values, ratio_values=ratios, keep=["game_id", "side", "season"], least_divisor=1e-9
+    )
+    rated = ratings.elo_ratings(t.games).select("game_id", F.expr("stack(2, 'home', home_elo, 'away', away_elo) AS (side, elo)"))
+    columns = {f"{v}_{n}w_avg": f"{v}_{n}w_avg" for v in values for n in features.WIDTHS}
+    columns |= {f"{v}__ratio": f"{v}_3w_avg_RATIO_{v}_5w_avg" for v in ratios} | {"elo": "elo"}
+    return features.summarise(form.join(rated, ["game_id", "side"], "left"), columns, ["season", "side"])
+
+
 def select_games(spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """Regular-season games of the chosen seasons (default: every season present)."""
     games = PlayTables(spark, data_dir).games

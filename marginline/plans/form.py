@@ -17,16 +17,26 @@ from marginline.sources.tables import scan_table
 BASIC_VALUES = ["points", "off_pass_yards_tot", "off_rush_yards_tot", "margin"]
 
 
-def pregame_form_basic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Going into each game, both teams' five-game trailing means of points, passing and rushing yards and margin."""
-    t = PlayTables(spark, data_dir)
-    rows = t.team_stats(["off_pass_yards_tot", "off_rush_yards_tot"], []).select(
+def basic_rows(tables: PlayTables) -> DataFrame:
+    """Per team and game, the values of the basic form table."""
+    return tables.team_stats(["off_pass_yards_tot", "off_rush_yards_tot"], []).select(
         "game_id", "team", "side", "season", "week", *BASIC_VALUES
     )
-    rolled = series.team_trailing(rows, {v: None for v in BASIC_VALUES}, widths=(5,), keep=["game_id", "team", "side"])
-    paired = series.pair_sides(
+
+
+def basic_form(rows: DataFrame, counted: str | None = None) -> DataFrame:
+    """Both teams' five-game trailing means per game, looking back only on games that ``counted`` marks, if given."""
+    values = {v: None for v in BASIC_VALUES}
+    rolled = series.team_trailing(rows, values, widths=(5,), keep=["game_id", "team", "side"], counted=counted)
+    return series.pair_sides(
         rolled, {f"{v}_5w_avg": {s: f"{wide_name(v, s)}_5w_avg" for s in ("home", "away")} for v in BASIC_VALUES}
     )
+
+
+def pregame_form_basic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Going into each game, both teams' five-game trailing means of points, passing and rushing yards and margin."""
+    t = PlayTables(spark, data_dir)
+    paired = basic_form(basic_rows(t))
     games = t.games.select("game_id", "season", "week", "point_differential")
     return games.join(paired, "game_id", "left").select(
         "game_id", "season", "week", "point_differential",

@@ -1,4 +1,4 @@
-"""Rating jobs: pre-game Elo ratings, their per-game changes and each season's final ratings."""
+"""Rating jobs: pre-game Elo ratings, their per-game changes, weekly standings and each season's final ratings."""
 
 from __future__ import annotations
 
@@ -30,3 +30,8 @@ def elo_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_final_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's rating after its last game of each season, with its number of games."""
     return ratings.season_final_ratings(_changes(spark, data_dir))
+
+
+def rating_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and week, every team's current rating and rank."""
+    return ratings.rating_leaderboard(_changes(spark, data_dir))

@@ -12,9 +12,9 @@ import os
 import pytest
 
 from table_compare import assert_same_rows, data_root
-from marginline.plans import box_score, forecasting, form, store_jobs
+from marginline.plans import box_score, forecasting, form, store_jobs, upcoming
 
-MODULES = [box_score, form, forecasting, store_jobs]
+MODULES = [box_score, form, forecasting, store_jobs, upcoming]
 CASES = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES
