@@ -58,7 +58,7 @@ def predict_unplayed_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     games = unplayed_form(spark, data_dir)
     columns = [*SCHEDULED, *[c for c in BASIC_FEATURES if c not in SCHEDULED]]
-    model = modelling.fit_margin_model(basic_feature_set(spark, data_dir).cache(), BASIC_FEATURES)
+    model = modelling.fit_for_unseen_seasons(basic_feature_set(spark, data_dir), BASIC_FEATURES)
     scored = modelling.predict_margin(model, games, keep=columns)
     return scored.withColumn("pick", backed_side("spread_line", modelling.PREDICTION))
 
