@@ -118,7 +118,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         .collect()
     )
     if not rows:
-        raise ValueError("no row has both a text and a language")
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((BUCKETS, 0), np.float32), np.zeros((0, 0)))
     rows.sort(key=lambda r: r["lang"])
     shares = np.array([r["counts"] for r in rows]) + 0.5
     shares /= shares.sum(axis=1, keepdims=True)
@@ -139,8 +139,12 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``, replacing columns of these names.
 
-    A null text, or one without a letter, is ``und`` with score 0 and not ambiguous.
+    A null text, or one without a letter, is ``und`` with score 0 and not ambiguous. So are all texts if the model has
+    learnt no language.
     """
+    nothing = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "ambiguous": F.lit(False)}
+    if not model.languages:
+        return docs.withColumns(nothing)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = "struct<lang_pred:string,score:double,ambiguous:boolean>"
 
@@ -169,7 +173,6 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
                 ["lang_pred", "score", "ambiguous"],
             )
 
-    nothing = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "ambiguous": F.lit(False)}
     lettered = F.col(text_col).rlike(r"\p{L}")
     found = docs.withColumns({"_language": predict(F.col(text_col)), "_lettered": lettered})
     return found.withColumns(

@@ -67,9 +67,12 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, fitting: Fitting
     """Maximum likelihood by Adam steps over all rows.
 
     Only features whose texts reach some grade more or less often than all do, by ``least_deviation`` standard errors, get
-    a weight; rare words would otherwise explain the training texts by heart.
+    a weight; rare words would otherwise explain the training texts by heart. Without a text above
+    grade 0 there is nothing to tell apart, and the model has no thresholds.
     """
-    top = int(grades.max())
+    top = int(grades.max(initial=0))
+    if not top:
+        return GradeModel(np.zeros(BUCKETS), np.zeros(0))
     flat = np.concatenate(features)
     row = np.repeat(np.arange(len(features)), [len(f) for f in features])
     seen = np.bincount(flat, minlength=BUCKETS)
@@ -144,7 +147,7 @@ def fit_validated(features: list[np.ndarray], grades: np.ndarray) -> GradeModel:
 
     Texts with the same features are in the same fold. Without texts of grade 0 and others in both parts, nothing is chosen.
     """
-    apart = np.array([zlib.crc32(f.tobytes()) % VALIDATION_FOLDS == 0 for f in features])
+    apart = np.array([zlib.crc32(f.tobytes()) % VALIDATION_FOLDS == 0 for f in features], bool)
     lowest = grades == 0
     if any(len(np.unique(lowest[part])) < 2 for part in (apart, ~apart)):
         return fit_grades(features, grades)
@@ -161,8 +164,8 @@ def fit_validated(features: list[np.ndarray], grades: np.ndarray) -> GradeModel:
 def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", training_rows: int = TRAINING_ROWS) -> GradeModel:
     """Fit on a sample of about ``training_rows`` rated documents, chosen by a hash of their id.
 
-    ``ratings`` has the id and an integer ``grade`` from 0; rows without either are left out. Fails if no
-    rated document is found.
+    ``ratings`` has the id and an integer ``grade`` from 0; rows without either are left out. Without any rated
+    document above grade 0 the model knows no grades.
     """
     rated = ratings.where(F.col(id_col).isNotNull() & F.col("grade").isNotNull()).select(id_col, "grade")
     share = min(1.0, training_rows / max(rated.count(), 1))
@@ -178,13 +181,11 @@ def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", training_
 
     # The sample's size is bounded by its parameter, so it may go to every executor and back to the driver.
     rows = (
-        docs.join(F.broadcast(sample), id_col)
+        docs.select(id_col, "text").join(F.broadcast(sample), id_col)
         .select("text", F.col("grade").cast("int").alias("grade"))
         .mapInArrow(featurise, "features binary, grade int")
         .toArrow()
     )
-    if not rows.num_rows:
-        raise ValueError("no rated document found")
     rows = rows.sort_by([("features", "ascending"), ("grade", "ascending")])  # the same model for any row order
     features = [np.frombuffer(f, np.int32) for f in rows["features"].to_pylist()]
     return fit_validated(features, rows["grade"].to_numpy())
@@ -193,7 +194,8 @@ def train(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", training_
 def grade(docs: DataFrame, model: GradeModel, text_col: str = "text") -> DataFrame:
     """Add ``expected_grade`` and ``reaches``: the probability of at least grade 1, 2 and so on.
 
-    A null or empty text has no features and gets the grade of a text about which nothing is known.
+    A null or empty text has no features and gets the grade of a text about which nothing is known. A model that knows no
+    grades gives an empty list and grade 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -217,7 +219,10 @@ def grade_from_labels() -> Column:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's expected grade and whether it is kept: likely enough above the toxic grade, by the model's cut."""
+    """Every document's expected grade and whether it is kept: likely enough above the toxic grade, by the model's cut.
+
+    Without ratings to learn from, all are kept.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = train(docs, labels.withColumn("grade", grade_from_labels()))
@@ -227,5 +232,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "expected_grade",
         F.get("reaches", F.lit(0)).alias("p_not_toxic"),
         F.get("reaches", F.lit(1)).alias("p_good"),
-        (F.get("reaches", F.lit(0)) >= model.cut).alias("keep"),
+        F.coalesce(F.get("reaches", F.lit(0)) >= model.cut, F.lit(True)).alias("keep"),
     )

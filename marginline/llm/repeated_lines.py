@@ -17,7 +17,10 @@ WINDOW_LINES = 3
 
 
 def later_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document, the sorted positions of windows that occurred before: ``doc``, ``starts``."""
+    """Per document, the sorted positions of windows that occurred before: ``doc``, ``version``, ``starts``.
+
+    ``version`` is a hash of the text, which tells documents that share an id apart.
+    """
     lines = F.split(F.col(text_col), "\n", -1)
     starts = F.sequence(F.lit(0), F.size("lines") - WINDOW_LINES)
 
@@ -26,26 +29,26 @@ def later_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         text = F.concat_ws("\n", *parts)
         # Two independent 64-bit hashes: chance matches stay out of reach for any table size.
         return F.struct(i.alias("at"), F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"),
-                        (F.trim(text) != "").alias("filled"))
+                        text.rlike(r"\S").alias("filled"))
 
     windows = (
-        docs.select(F.col(id_col).alias("doc"), lines.alias("lines"))
+        docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("version"), lines.alias("lines"))
         .where(F.size("lines") >= WINDOW_LINES)
-        .select("doc", F.inline(F.transform(starts, window)))
+        .select("doc", "version", F.inline(F.transform(starts, window)))
         .where("filled")
         .drop("filled")
     )
-    place = F.struct("doc", "at")
+    place = F.struct("doc", "version", "at")
     repeated = windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = windows.join(repeated.select("a", "b", "first"), ["a", "b"]).where(place != F.col("first"))
-    return later.groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("starts"))
+    return later.groupBy("doc", "version").agg(F.sort_array(F.collect_set("at")).alias("starts"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with repeated lines taken out of the text, plus ``n_lines`` and ``n_lines_removed``.
 
     Null texts stay null, with no lines; texts of fewer than three lines and windows of blank lines are left as
-    they are. Rows that repeat an id should be removed before: positions are those of the id.
+    they are. Rows that are equal in id and text count as one document and stay alike.
     """
 
     @F.arrow_udf("struct<text:string,n_lines:long,n_removed:long>")
@@ -70,10 +73,11 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 ["text", "n_lines", "n_removed"],
             )
 
-    later = later_windows(docs, id_col, text_col).select(F.col("doc").alias("_doc"), F.col("starts").alias("_starts"))
-    joined = docs.join(later, F.col(id_col) == F.col("_doc"), "left").withColumn("_cut", cut(F.col(text_col), "_starts"))
+    later = later_windows(docs, id_col, text_col).toDF("_doc", "_version", "_starts")
+    same = F.col(id_col).eqNullSafe(F.col("_doc")) & (F.xxhash64(text_col) == F.col("_version"))
+    joined = docs.join(later, same, "left").withColumn("_cut", cut(F.col(text_col), "_starts"))
     found = {text_col: "text", "n_lines": "n_lines", "n_lines_removed": "n_removed"}
-    return joined.withColumns({out: F.col(f"_cut.{c}") for out, c in found.items()}).drop("_doc", "_starts", "_cut")
+    return joined.withColumns({out: F.col(f"_cut.{c}") for out, c in found.items()}).drop("_doc", "_version", "_starts", "_cut")
 
 
 def document_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
