@@ -26,11 +26,11 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents less their repeated lines; those of which nothing is left go."""
+    """Documents less their repeated lines; those of which only white space is left go."""
     cut = repeated_lines.remove_repeated_lines(docs)
     changed = F.col("n_lines_removed") > 0
     return (
-        cut.where(~changed | (F.trim("text") != ""))
+        cut.where(~changed | F.col("text").rlike(r"\S"))
         .withColumn("n_chars", F.when(changed, F.char_length("text")).otherwise(F.col("n_chars")).cast("long"))
         .select(COLUMNS)
     )
