@@ -8,9 +8,10 @@ doubles a row:
   only the seasons present in the batch;
 * live totals keep the distinct play keys already counted and additive per-batch deltas, both
   partitioned by batch id and rewritten whole for a replayed batch;
-* forecast upserts log, per batch, the best forecast of each (game, model) and the stored table
-  is the best over the log: taking the latest-issued forecast is associative and idempotent, so
-  the merge can happen in any order and any number of times.
+* forecast upserts log, per batch, the best forecast of each (game, model), and now and then fold the
+  log into a snapshot. The stored table is the best over the snapshot and what was logged since: taking the
+  latest-issued forecast is associative and idempotent, so the merge can happen in any order and any
+  number of times.
 
 No state grows inside the streaming engine: what has been seen lives in Parquet tables that
 are partitioned so a batch reads only the slice it can collide with.
@@ -19,6 +20,7 @@ are partitioned so a batch reads only the slice it can collide with.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +28,11 @@ from pyspark.sql import functions as F
 
 from marginline.functions.expressions import nan_to_null
 from marginline.sources.schema import FORECASTS, PLAYS
-from marginline.sources.store import PLAY_KEY
+from marginline.sources.store import PLAY_KEY, current_version, publish_version
 
+LOG = "log-"
+SPAN_BATCHES = 50
+FORECAST_COLUMNS = ["game_id", "model", "forecast_id", "issued_at", "predicted_margin"]
 DELTA_SCHEMA = "game_id string, team string, pass_yards double, rush_yards double, plays long, batch_id long"
 
 
@@ -198,13 +203,45 @@ def _best():
     return F.max_by(F.struct("forecast_id", "issued_at", "predicted_margin"), F.struct("issued_at", "forecast_id"))
 
 
-def log_best_forecasts(batch: DataFrame, batch_id: int, kickoffs: DataFrame, root: str) -> None:
-    """Log, for the batch, the best pre-kickoff forecast of each (game_id, model)."""
+def _spans(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of the log's spans of batches, ascending."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(int(n.removeprefix(LOG)) for n in names if n.startswith(LOG))
+
+
+def _forecast_state(spark: SparkSession, root: str) -> DataFrame:
+    """The best forecast of each (game_id, model), from the latest snapshot and the spans logged after it."""
+    try:
+        snapshot = _stored(spark, current_version(spark, f"{root}/snapshot"))
+    except FileNotFoundError:
+        snapshot = None
+    folded = -1 if snapshot is None else snapshot.agg(F.max("span")).first()[0]
+    logs = [_stored(spark, f"{root}/{LOG}{span}") for span in _spans(spark, root) if span > folded]
+    parts = [t.select(*FORECAST_COLUMNS) for t in (snapshot, *logs) if t is not None]
+    known = reduce(DataFrame.union, parts, spark.createDataFrame([], FORECASTS).select(*FORECAST_COLUMNS))
+    return known.groupBy("game_id", "model").agg(_best().alias("f")).select("game_id", "model", "f.*")
+
+
+def log_best_forecasts(
+    batch: DataFrame, batch_id: int, kickoffs: DataFrame, root: str, span_batches: int = SPAN_BATCHES
+) -> None:
+    """Log, for the batch, the best pre-kickoff forecast of each (game_id, model).
+
+    Every ``span_batches`` batches the state so far becomes a new snapshot, so that a reader opens one snapshot and at most
+    that many batches, however long the stream has run. A replayed batch rewrites its own part of the log. If it ends a
+    span it also publishes that snapshot again; the earlier one stays readable until the new one is complete.
+    """
+    span = batch_id // span_batches
     eligible = batch.join(kickoffs, "game_id", "inner").filter(F.col("issued_at") <= F.col("kickoff"))
     best = eligible.groupBy("game_id", "model").agg(_best().alias("f")).select(
         F.lit(batch_id).alias("batch_id"), "game_id", "model", "f.*"
     )
-    _dynamic_overwrite(best, f"{root}/log", ["batch_id"])
+    _dynamic_overwrite(best, f"{root}/{LOG}{span}", ["batch_id"])
+    if batch_id % span_batches == span_batches - 1:
+        state = _forecast_state(batch.sparkSession, root).withColumn("span", F.lit(span))
+        publish_version(state, f"{root}/snapshot", ("span",))
 
 
 def stream_forecast_upserts(
@@ -226,9 +263,5 @@ def stream_forecast_upserts(
 
 
 def read_forecasts_in_force(spark: SparkSession, root: str) -> DataFrame:
-    """The stored table: per (game_id, model), the best logged forecast."""
-    log = spark.read.parquet(f"{root}/log")
-    return log.groupBy("game_id", "model").agg(_best().alias("f")).select(
-        "game_id", "model", F.col("f.forecast_id").alias("forecast_id"), F.col("f.issued_at").alias("issued_at"),
-        nan_to_null(F.col("f.predicted_margin")).alias("predicted_margin"),
-    )
+    """The stored table: per (game_id, model), the best logged forecast. Empty while none was in time for its game."""
+    return _forecast_state(spark, root).withColumn("predicted_margin", nan_to_null("predicted_margin"))
