@@ -123,15 +123,28 @@ def team_game_stats(
     own_names = list(names) if names is not None else box_score_names(quarters)
     opp_names = list(allowed_names) if allowed_names is not None else own_names
     box = team_box(drives, sorted(set(own_names) | set(opp_names)), quarters)
+    return attach_stats(games, box, defense_sacks_ints(def_drives), own_names, opp_names, quarters)
+
+
+def attach_stats(
+    games: DataFrame,
+    box: DataFrame,
+    defence: DataFrame,
+    names: Sequence[str] | None = None,
+    allowed_names: Sequence[str] | None = None,
+    quarters: Sequence[int] = QUARTERS,
+) -> DataFrame:
+    """``team_game_stats`` from statistics per team and game: offensive ones (``team_box``) and defensive ones."""
+    own_names = list(names) if names is not None else box_score_names(quarters)
+    opp_names = list(allowed_names) if allowed_names is not None else own_names
     own = box.select("game_id", "team", *own_names)
     opp = box.select(
         "game_id", F.col("team").alias("opponent"), *[F.col(n).alias(f"{n}_allowed") for n in opp_names]
     )
-    de = defense_sacks_ints(def_drives)
     return (
         team_games(games)
         .join(own, ["game_id", "team"], "left")
-        .join(de, ["game_id", "team"], "left")
+        .join(defence, ["game_id", "team"], "left")
         .join(opp, ["game_id", "opponent"], "left")
     )
 

@@ -22,7 +22,7 @@ SELECT_COLUMNS = [
 
 def game_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All plays turned into one wide pre-game row per game (lazy, not stored)."""
-    t = PlayTables(spark, data_dir)
+    t = PlayTables(spark, data_dir, stored=True)
     rated = ratings.elo_ratings(t.games)
     return features.catalogue_game_features(t.games, t.team_stats(), rated)
 
@@ -40,7 +40,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     A jump between seasons points to a change in the feed. Features are the metric catalogue's trailing means and
     momentum ratios, and the pre-game rating.
     """
-    t = PlayTables(spark, data_dir)
+    t = PlayTables(spark, data_dir, stored=True)
     values, ratios = catalogue.form_values(), catalogue.ratio_values()
     form = features.team_form(
         t.team_stats(), values, ratio_values=ratios, keep=["game_id", "side", "season"], least_divisor=1e-9

@@ -83,7 +83,7 @@ def momentum_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def form_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trailing mean of the metric catalogue, own and allowed, for both widths, per team and game."""
-    rows = PlayTables(spark, data_dir).team_stats()
+    rows = PlayTables(spark, data_dir, stored=True).team_stats()
     return series.team_trailing(rows, form_values(), keep=["game_id", "team", "side", "season", "week"])
 
 

@@ -3,6 +3,9 @@ and team-game statistics.
 
 Drives and every statistic built on them derive from one pruned, filtered shuffle of plays by
 game_id. Game headers aggregate the scan directly and combine map-side.
+
+Wide tables use headers and team statistics several times over. Spark would go back to the plays for each use, so for
+them both are stored once: they hold one row for a game or a team, where plays hold hundreds.
 """
 
 from __future__ import annotations
@@ -12,15 +15,26 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from marginline.operators import rollups, sides
+from marginline.session import work_dir
 from marginline.sources.tables import distinct_plays, scan_table
 
 
 class PlayTables:
-    """Derived play tables of one data folder, built on first use and shared within a plan."""
+    """Derived play tables of one data folder, built on first use and shared within a plan.
+
+    With ``stored``, headers and team statistics are written to the shared folder when first used, and read from there.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, stored: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.folder = work_dir(spark, "play-tables") if stored else None
+
+    def _shared(self, name: str, table: DataFrame) -> DataFrame:
+        if self.folder is None:
+            return table
+        table.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{name}")
 
     @cached_property
     def plays(self) -> DataFrame:
@@ -37,7 +51,8 @@ class PlayTables:
         """Game headers straight from the scan: a first non-NULL value by play_id is the same with or
         without re-sent copies, so no de-duplication is needed and the aggregation combines map-side,
         shuffling one partial row per game and task instead of the plays."""
-        return rollups.game_header(scan_table(self.spark, self.data_dir, "plays", rollups.HEADER_INPUT_COLUMNS))
+        scan = scan_table(self.spark, self.data_dir, "plays", rollups.HEADER_INPUT_COLUMNS)
+        return self._shared("games", rollups.game_header(scan))
 
     @cached_property
     def drives(self) -> DataFrame:
@@ -53,4 +68,14 @@ class PlayTables:
 
     def team_stats(self, names=None, allowed_names=None) -> DataFrame:
         """Team-game statistics restricted to the named own and allowed metrics (default: all)."""
-        return sides.team_game_stats(self.games, self.drives, self.defense_drives, names, allowed_names)
+        if self.folder is None:
+            return sides.team_game_stats(self.games, self.drives, self.defense_drives, names, allowed_names)
+        return sides.attach_stats(self.games, self.team_box, self.team_defence, names, allowed_names)
+
+    @cached_property
+    def team_box(self) -> DataFrame:
+        return self._shared("box", sides.team_box(self.drives))
+
+    @cached_property
+    def team_defence(self) -> DataFrame:
+        return self._shared("defence", rollups.defense_sacks_ints(self.defense_drives))
