@@ -6,11 +6,13 @@ its candidates falls. Pairs that share fewer prefix shingles than their lengths
 
 Documents with equal sets are one node. Large groups of near copies share nearly everything, so comparing all their pairs
 would grow with the square of the group. Each shared shingle therefore first pairs its documents with one
-of them; once those pairs have been checked, only pairs that are still unconnected are looked at.
+of them; once those pairs have been checked, only pairs that are still unconnected are looked at. Of a shingle that many
+documents share, only documents of like size are brought together, and only pairs whose outlines differ little enough.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +34,10 @@ COMPARE_COST = 50.0  # of one candidate, in prefix shingles
 GROUP_SHINGLES = 1 << 19  # of the sets that one task compares at a time
 SMALL_TABLE_ROWS = 1_000_000  # rows of a few numbers each
 TOKEN_BITS = 40
-CENTRES = 4
-STAR_TURNS = 2
+CENTRES = 16
+FEWER = 8  # one in so many shingles pairs its documents before all do
+OUTLINE_WORDS = 16
+SHORT_LIST = 8  # owners of a shingle that are paired without comparing outlines
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -47,6 +51,15 @@ def node_of(shingles: np.ndarray) -> int:
     return int(finish(np.array([shingles.sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """One bit per hash cell: whether the set has an odd number of shingles there.
+
+    Shingles that two sets share cancel out, so their outlines differ in no more bits than the sets do in shingles.
+    """
+    cells = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % (64 * OUTLINE_WORDS), minlength=64 * OUTLINE_WORDS)
+    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
+
+
 def count_sketch(texts: DataFrame) -> np.ndarray:
     """How often shingles of each of ``SKETCH`` hash cells occur; an upper estimate for every shingle."""
 
@@ -90,8 +103,8 @@ def prefix(shingles: np.ndarray, excess: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def shared_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Two kinds of rows: ``doc`` (a: document, b: node, n: set size, rest: shingles after the prefix) and ``token`` (a:
-    shingle, b: node) for prefix shingles that several nodes have."""
+    """Two kinds of rows: ``doc`` (a: document, b: node, n: set size, rest: shingles after the prefix, outline) and
+    ``token`` (a: shingle, b: node) for prefix shingles that several nodes have."""
     typical = max(float(np.median(counts)), 1.0)
     excess = np.maximum(counts / typical - 1, 0).astype(np.float32)
     buckets = bucket_count(counts.sum() * (100 - PERCENT) / 100)
@@ -104,11 +117,11 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 size = len(shingles)
                 node = node_of(shingles)
                 first, matches = prefix(shingles, shared.value) if size else (shingles, 0)
-                rows.append((doc, node, size, -(-PERCENT * size // 100) - matches))
+                rows.append((doc, node, size, -(-PERCENT * size // 100) - matches, *outline(shingles)))
                 if size:
                     nodes.append(node)
                     found.append(first)
-            parts = np.array(rows, dtype=np.int64).reshape(-1, 4)
+            parts = np.array(rows, dtype=np.int64).reshape(-1, 4 + OUTLINE_WORDS)
             # Documents travel beside the shingles, in buckets with negative numbers.
             yield packed_rows([-1 - (len(parts) and int(parts[0, 0]) % 16)], [parts.tobytes()])
             ids, first_at = np.unique(np.array(nodes, np.int64), return_index=True)  # copies in a batch are posted once
@@ -119,35 +132,46 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
         blobs = (blob.as_py() for batch in batches for blob in batch.column("packed"))
         if bucket < 0:
             for blob in blobs:
-                part = np.frombuffer(blob, np.int64).reshape(-1, 4)
-                yield _kind("doc", *part.T)
+                part = np.frombuffer(blob, np.int64).reshape(-1, 4 + OUTLINE_WORDS)
+                outlines = pa.FixedSizeListArray.from_arrays(part[:, 4:].ravel(), OUTLINE_WORDS).cast(pa.list_(pa.int64()))
+                yield _kind("doc", outlines, *part[:, :4].T)
             return
         # Shortened shingles may meet by chance; such pairs fail the comparison of whole sets.
         token, node = shared_keys(blobs, TOKEN_BITS // 8)
         token = token.astype(np.int64)
-        yield _kind("token", token + (bucket << TOKEN_BITS), node, 0 * node, 0 * node)
+        none = pa.nulls(len(node), pa.list_(pa.int64()))
+        yield _kind("token", none, token + (bucket << TOKEN_BITS), node, 0 * node, 0 * node)
 
     posted = docs.mapInArrow(post, PACKED)
-    return posted.groupBy("bucket").applyInArrow(gather, "kind string, a long, b long, n long, rest long")
+    return posted.groupBy("bucket").applyInArrow(gather, "kind string, a long, b long, n long, rest long, outline array<long>")
+
 
+def _kind(kind: str, outlines: pa.Array, *columns: np.ndarray) -> pa.RecordBatch:
+    names = pa.array([kind] * len(outlines), pa.string())
+    numbers = [pa.array(c.astype(np.int64)) for c in columns]
+    return pa.RecordBatch.from_arrays([names, *numbers, outlines], ["kind", "a", "b", "n", "rest", "outline"])
 
-def _kind(kind: str, *columns: np.ndarray) -> pa.RecordBatch:
-    names = pa.array([kind] * len(columns[0]), pa.string())
-    return pa.RecordBatch.from_arrays([names, *[pa.array(c.astype(np.int64)) for c in columns]], ["kind", "a", "b", "n", "rest"])
+
+def outlines_fit() -> Column:
+    """Whether two sets, ``n_a`` and ``n_b`` shingles large, can be similar for all that their outlines tell.
+
+    Similar sets differ in ``(100 - PERCENT) (n_a + n_b) / (100 + PERCENT)`` shingles at most.
+    """
+    apart = " + ".join(f"bit_count(outline_a[{k}] ^ outline_b[{k}])" for k in range(OUTLINE_WORDS))
+    return F.expr(f"{100 + PERCENT} * ({apart}) <= {100 - PERCENT} * (n_a + n_b)")
 
 
 def plausible(pairs: DataFrame, nodes: DataFrame, share: float = 1.0) -> DataFrame:
     """Pairs whose sizes and shared prefix shingles (``met``) allow them to be similar.
 
     Sets of sizes a and b need an overlap of ``PERCENT (a + b) / (100 + PERCENT)``; at most the shingles after one of the
-    prefixes can be missing from ``met``. ``share`` below 1 asks for that part of it only.
+    prefixes can be missing from ``met``. ``share`` below 1 asks for that part of it only. Outlines must allow it, too.
     """
-    size = nodes.select("node", "n", "rest")
-    a = size.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a"))
-    b = size.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("rest").alias("rest_b"))
+    a = nodes.select(*[F.col(c).alias(d) for c, d in (("node", "a"), ("n", "n_a"), ("rest", "rest_a"), ("outline", "outline_a"))])
+    b = nodes.select(*[F.col(c).alias(d) for c, d in (("node", "b"), ("n", "n_b"), ("rest", "rest_b"), ("outline", "outline_b"))])
     needed = F.ceil(PERCENT * (F.col("n_a") + F.col("n_b")) / (100 + PERCENT)) - F.greatest("rest_a", "rest_b")
     alike = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
-    return pairs.join(a, "a").join(b, "b").where(alike & (F.col("met") >= needed * share)).select("a", "b", "n_b")
+    return pairs.join(a, "a").join(b, "b").where(alike & (F.col("met") >= needed * share) & outlines_fit()).select("a", "b", "n_b")
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -203,32 +227,45 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFr
     return sets.select("node", "shingles", F.inline("places")).groupBy("a", "part").applyInArrow(compare, "a long, b long")
 
 
-def open_tokens(tokens: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """The rows of shingles whose nodes are not all in one component yet, with each node's ``root``."""
-    if roots is None:
-        return tokens.withColumn("root", F.col("node"))
+def open_tokens(tokens: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of shingles whose nodes are not all in one component yet, with each node's ``root`` and the shingle's number
+    of ``owners``."""
     known = tokens.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = known.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return known.join(mixed.select("token"), "token")
+    spread = known.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("owners"))
+    return known.join(spread.where("low < high").select("token", "owners"), "token")
 
 
-def star_pairs(tokens: DataFrame, turn: int) -> DataFrame:
+def star_pairs(tokens: DataFrame) -> DataFrame:
     """Pairs of each shingle's chosen node with its other nodes: a, b and the shingles they ``met`` by.
 
-    Shingles choose by one of ``CENTRES`` orders, new ones each turn, so members of a large group of near copies meet
-    several centres.
+    Shingles choose by one of ``CENTRES`` orders, so members of a large group of near copies meet several centres.
     """
-    order = F.xxhash64("node", F.pmod("token", F.lit(CENTRES)), F.lit(turn))
-    centres = tokens.groupBy("token").agg(F.min(F.struct(order, "node", "root")).alias("centre"))
-    met = tokens.join(centres, "token").where("root <> centre.root")
+    order = F.xxhash64("node", F.pmod("token", F.lit(CENTRES)))
+    centres = tokens.groupBy("token").agg(F.min(F.struct(order, "node")).alias("centre"))
+    met = tokens.join(centres, "token").where("node <> centre.node")
     return met.groupBy(F.col("centre.node").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("met"))
 
 
-def remaining_pairs(tokens: DataFrame) -> DataFrame:
-    """All pairs that share prefix shingles but no component: a, b and the shingles they ``met`` by."""
-    a = tokens.select("token", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    b = tokens.select("token", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    return a.join(b, "token").where("a < b and root_a <> root_b").groupBy("a", "b").agg(F.count("*").alias("met"))
+def remaining_pairs(tokens: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs that share prefix shingles but no component: a, b and the shingles they ``met`` by.
+
+    Owners of a shingle are dealt into bands of set sizes. Similar sets lie in the same band or in neighbouring ones.
+    Pairs whose outlines rule them out are not formed; all others meet by every prefix shingle they share.
+    """
+    band = F.floor(F.log("n") / math.log(100 / PERCENT) + 1e-9)
+    sized = tokens.where(F.col("owners") > SHORT_LIST).join(nodes.select("node", "n", "outline"), "node").withColumn("band", band)
+    smaller = sized.select("token", "band", *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "n", "outline")])
+    larger = sized.select(
+        "token", F.explode(F.array("band", F.col("band") - 1)).alias("band"), *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "n", "outline")]
+    )
+    ordered = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("node_a") < F.col("node_b")))
+    near = smaller.join(larger, ["token", "band"]).where(ordered & (F.col("root_a") != F.col("root_b")) & outlines_fit())
+    few = tokens.where(F.col("owners") <= SHORT_LIST)
+    a = few.select("token", F.col("node").alias("node_a"), F.col("root").alias("root_a"))
+    b = few.select("token", F.col("node").alias("node_b"), F.col("root").alias("root_b"))
+    short = a.join(b, "token").where("node_a < node_b and root_a <> root_b")
+    pair = F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")
+    return near.select(*pair).union(short.select(*pair)).groupBy("a", "b").agg(F.count("*").alias("met"))
 
 
 def _stored(table: DataFrame, name: str) -> DataFrame:
@@ -246,16 +283,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     found = _stored(shared_prefixes(texts, count_sketch(texts.select("text"))), "prefixes")
-    members = found.where("kind = 'doc'").select(F.col("a").alias("doc"), F.col("b").alias("node"), "n", "rest")
-    nodes = members.where("n > 0").groupBy("node").agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("rest").alias("rest"))
+    members = found.where("kind = 'doc'").select(F.col("a").alias("doc"), F.col("b").alias("node"), "n", "rest", "outline")
+    nodes = members.where("n > 0").groupBy("node").agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("rest").alias("rest"), F.first("outline").alias("outline"))
     tokens = found.where("kind = 'token'").select(F.col("a").alias("token"), F.col("b").alias("node"))
     roots = None
-    for turn in range(STAR_TURNS + 1):
-        waiting = open_tokens(tokens, roots)
-        if turn < STAR_TURNS:
-            pairs = plausible(star_pairs(waiting, turn), nodes, 0.5 / CENTRES)
+    for turn in ("centres", "some", "all"):
+        if turn == "centres":
+            pairs = plausible(star_pairs(tokens), nodes, 0.5 / CENTRES)
+        elif turn == "some":
+            # Members of a large group share many shingles, so a few of these already join most of it.
+            some = open_tokens(tokens.where(F.pmod("token", F.lit(FEWER)) == 0), roots)
+            pairs = plausible(remaining_pairs(some, nodes), nodes, 0.5 / FEWER)
         else:
-            pairs = plausible(remaining_pairs(waiting), nodes)
+            pairs = plausible(remaining_pairs(open_tokens(tokens, roots), nodes), nodes)
         links = similar_pairs(texts, pairs, nodes)
         known = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links) if roots else links
         roots = connected_components(known)
