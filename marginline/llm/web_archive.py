@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from marginline.session import work_dir
 
 REVISIT_LEAST_BYTES = 1000
+TASK_BYTES = 32 << 20  # of archives that one task reads
 READ_BYTES = 1 << 23
 GAP_BYTES = 1 << 16
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -129,7 +130,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """Read the records that the rows of ``index`` point to."""
+    """Read the records that the rows of ``index`` point to, in as many tasks as their bytes call for."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -141,7 +142,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 parts = (data[r["offset"] - start : r["offset"] - start + r["length"]] for r in run)
                 yield pa.RecordBatch.from_pylist([parse_record(gzip.decompress(p)) for p in parts], RECORD_TYPES)
 
-    ordered = index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    ordered = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
     return ordered.sortWithinPartitions("file", "offset").mapInArrow(read, RECORD_SCHEMA)
 
 
