@@ -6,7 +6,7 @@ doubles a row:
 
 * the play store is appended to after an anti-join against the rows it already holds, reading
   only the seasons present in the batch;
-* live totals keep the distinct play keys already counted and additive per-batch deltas, both
+* live totals keep the distinct plays already counted and additive per-batch deltas, both
   partitioned by batch id and rewritten whole for a replayed batch;
 * forecast upserts log, per batch, the best forecast of each (game, model), and now and then fold the
   log into a snapshot. The stored table is the best over the snapshot and what was logged since: taking the
@@ -33,6 +33,9 @@ from marginline.sources.store import PLAY_KEY, current_version, publish_version
 LOG = "log-"
 SPAN_BATCHES = 50
 FORECAST_COLUMNS = ["game_id", "model", "forecast_id", "issued_at", "predicted_margin"]
+SEEN_SCHEMA = (
+    "game_id string, play_id int, posteam string, passing_yards double, rushing_yards double, season int, batch_id long"
+)
 DELTA_SCHEMA = "game_id string, team string, pass_yards double, rush_yards double, plays long, batch_id long"
 
 
@@ -86,9 +89,9 @@ def append_new_plays(batch: DataFrame, store: str) -> None:
     spark = batch.sparkSession
     rows = batch.dropDuplicates(PLAY_KEY)
     if _exists(spark, store):
-        seasons = _batch_seasons(rows)
+        seasons = _batch_seasons(batch)
         held = spark.read.schema(PLAYS).parquet(store).filter(F.col("season").isin(seasons)).select("season", *PLAY_KEY)
-        rows = rows.join(held, ["season", *PLAY_KEY], "left_anti")
+        rows = rows.join(held.hint("merge"), ["season", *PLAY_KEY], "left_anti")
     rows.select(*PLAYS.fieldNames()).write.mode("append").partitionBy("season").parquet(store)
 
 
@@ -130,36 +133,34 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 def update_team_totals(batch: DataFrame, batch_id: int, root: str) -> None:
     """Count the batch's not-yet-counted possession plays into per-(game, team) deltas.
 
-    ``<root>/seen`` holds counted play keys by (season, batch_id); ``<root>/deltas`` the per-batch
-    sums. Keys counted by this same batch id in an earlier attempt are ignored, and both outputs
+    ``<root>/seen`` holds the counted plays by (season, batch_id); ``<root>/deltas`` the per-batch
+    sums. Plays counted by this same batch id in an earlier attempt are ignored, and both outputs
     for the batch id are rewritten whole, so a replay gives the same result as one run.
+
+    Counted plays are gathered by season before they are stored. Otherwise every task would add a file to every season,
+    and later batches would have to open them all.
     """
     spark = batch.sparkSession
-    plays = (
-        batch.filter(_possession())
-        .dropDuplicates(PLAY_KEY)
-        .select("season", *PLAY_KEY, "posteam", "passing_yards", "rushing_yards")
-    )
     seen_path, delta_path = f"{root}/seen", f"{root}/deltas"
+    possession = batch.filter(_possession()).select("season", *PLAY_KEY, "posteam", "passing_yards", "rushing_yards")
+    plays = possession.dropDuplicates(PLAY_KEY)
     counted = _stored(spark, seen_path)
     if counted is not None:
-        seasons = _batch_seasons(plays)
+        seasons = _batch_seasons(possession)
         seen = (
             counted.filter(F.col("season").isin(seasons) & (F.col("batch_id") != F.lit(batch_id)))
             .select("season", *PLAY_KEY)
         )
-        plays = plays.join(seen, ["season", *PLAY_KEY], "left_anti")
-    plays = plays.withColumn("batch_id", F.lit(batch_id)).persist()
-    try:
-        _dynamic_overwrite(plays.select("season", "batch_id", *PLAY_KEY), seen_path, ["season", "batch_id"])
-        deltas = plays.groupBy("batch_id", "game_id", F.col("posteam").alias("team")).agg(
-            F.sum("passing_yards").alias("pass_yards"),
-            F.sum("rushing_yards").alias("rush_yards"),
-            F.count("*").alias("plays"),
-        )
-        _dynamic_overwrite(deltas, delta_path, ["batch_id"])
-    finally:
-        plays.unpersist()
+        plays = plays.join(seen.hint("merge"), ["season", *PLAY_KEY], "left_anti")
+    fresh = plays.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "season")
+    _dynamic_overwrite(fresh, seen_path, ["season", "batch_id"])
+    stored = spark.read.schema(SEEN_SCHEMA).parquet(seen_path).filter(F.col("batch_id") == F.lit(batch_id))
+    deltas = stored.groupBy("batch_id", "game_id", F.col("posteam").alias("team")).agg(
+        F.sum("passing_yards").alias("pass_yards"),
+        F.sum("rushing_yards").alias("rush_yards"),
+        F.count("*").alias("plays"),
+    )
+    _dynamic_overwrite(deltas, delta_path, ["batch_id"])
 
 
 def stream_live_team_totals(

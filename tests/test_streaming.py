@@ -31,6 +31,17 @@ def test_team_totals_after_a_first_batch_without_possession_plays(spark, sf001):
     assert got == want and got
 
 
+def test_a_batch_adds_few_files_to_the_counted_plays(spark):
+    """Made-up plays of 40 games in each of three seasons: one file a season, not one for every task."""
+    rows = [(f"{s}_{g}", p, "AAA", s, 1.5, None) for s in (2001, 2002, 2003) for g in range(40) for p in range(5)]
+    known = spark.createDataFrame(rows, "game_id string, play_id int, posteam string, season int, passing_yards double, rushing_yards double")
+    root = work_dir(spark, "totals")
+    jobs.update_team_totals(known.union(known), 0, root)
+    assert len(spark.read.parquet(f"{root}/seen").inputFiles()) == 3
+    totals = jobs.read_team_totals(spark, root).collect()
+    assert len(totals) == 120 and {(r.pass_yards, r.rush_yards, r.plays) for r in totals} == {(7.5, None, 5)}
+
+
 def test_forecasts_survive_replays_around_snapshots(spark):
     """Made-up forecasts in nine batches, folded every three; some batches run twice, and the first have none in time."""
     late, early = datetime(2024, 9, 2), datetime(2024, 8, 1)
