@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from marginline.functions.expressions import first_non_null
 from marginline.sources.schema import SCHEMAS
 
+TASK_PLAYS = 1_250_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -37,7 +39,7 @@ def first_values(plays: DataFrame, columns: Sequence[str]) -> DataFrame:
     return agreeing.groupBy("game_id").agg(*[first_non_null(c).alias(c) for c in columns])
 
 
-def distinct_plays(plays: DataFrame, partition_by_game: bool = True) -> DataFrame:
+def distinct_plays(plays: DataFrame, partition_by_game: bool = True, task_plays: int = TASK_PLAYS) -> DataFrame:
     """One copy of each play.
 
     Rows equal in (game_id, play_id) are re-sent copies, so de-duplicating on that
@@ -46,9 +48,14 @@ def distinct_plays(plays: DataFrame, partition_by_game: bool = True) -> DataFram
     by a key that starts with game_id (drive, team-game, quarter, game), so this one
     exchange serves them all and no second shuffle of play rows is needed. game_id
     is never skewed (a game has a bounded number of plays), unlike team keys.
+
+    Every task sorts its plays in memory. Tables too large for one round of tasks are therefore counted first, and
+    dealt so that a task gets ``task_plays`` on average.
     """
     if partition_by_game:
-        plays = plays.repartition("game_id")
+        tasks = -(-plays.count() // task_plays)
+        many = tasks > plays.sparkSession.sparkContext.defaultParallelism
+        plays = plays.repartition(tasks, "game_id") if many else plays.repartition("game_id")
     return plays.dropDuplicates(["game_id", "play_id"])
 
 

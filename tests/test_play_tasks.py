@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from marginline.operators import rollups
 from marginline.sources.schema import PLAYS
-from marginline.sources.tables import scan_table
+from marginline.sources.tables import distinct_plays, scan_table
 
 
 def made_up_plays(spark, games=80, plays=10, seasons=8):
@@ -32,3 +32,10 @@ def test_a_header_takes_each_value_from_the_first_play_that_has_one(spark):
     })
     header = rollups.game_header(plays.union(plays)).collect()
     assert [(r.game_id, r.roof, r.surface, r.home_score, r.weather) for r in header] == [("g0", "", "grass2", 7, None)]
+
+
+def test_tasks_for_distinct_plays_follow_their_number(spark):
+    plays = made_up_plays(spark)
+    dealt = distinct_plays(plays.union(plays), task_plays=100)
+    assert dealt.rdd.getNumPartitions() == 16
+    assert dealt.count() == 800
