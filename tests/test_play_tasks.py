@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from marginline.operators import rollups
+from marginline.sources import store
 from marginline.sources.schema import PLAYS
 from marginline.sources.tables import distinct_plays, scan_table
 
@@ -39,3 +40,13 @@ def test_tasks_for_distinct_plays_follow_their_number(spark):
     dealt = distinct_plays(plays.union(plays), task_plays=100)
     assert dealt.rdd.getNumPartitions() == 16
     assert dealt.count() == 800
+
+
+def test_parts_of_seasons_do_not_meet_in_a_task(spark):
+    plays = made_up_plays(spark)
+    for file_rows, parts in ((100, 8), (50, 16)):
+        tasks = store.season_files(plays.union(plays), 2 * file_rows).groupBy(F.spark_partition_id().alias("task")).agg(
+            F.count("*").alias("plays"), F.count_distinct("season").alias("seasons")
+        ).collect()
+        assert sum(t.plays for t in tasks) == 800
+        assert parts // 2 < len(tasks) <= parts and all(t.seasons == 1 for t in tasks)
