@@ -35,7 +35,10 @@ def first_values(plays: DataFrame, columns: Sequence[str]) -> DataFrame:
     A game's plays mostly agree in such columns. Those that agree in all of them become one row before any value is picked:
     Spark counts such rows in a hash table, but would have to sort every play to pick text from it.
     """
-    agreeing = plays.groupBy("game_id", *columns).agg(F.min("play_id").alias("play_id"))
+    # Grouping by a number turns -0.0 into 0.0, so these columns are told apart by their text.
+    numbers = [c for c, kind in plays.dtypes if c in columns and kind == "double"]
+    keys = [F.col(c).cast("string").alias(f"_{c}") if c in numbers else c for c in columns]
+    agreeing = plays.groupBy("game_id", *keys).agg(F.min("play_id").alias("play_id"), *[F.first(c).alias(c) for c in numbers])
     return agreeing.groupBy("game_id").agg(*[first_non_null(c).alias(c) for c in columns])
 
 

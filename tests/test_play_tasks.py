@@ -30,9 +30,11 @@ def test_a_header_takes_each_value_from_the_first_play_that_has_one(spark):
         "roof": F.expr("CASE play_id WHEN 1 THEN '' WHEN 2 THEN 'dome' END"),
         "surface": F.expr("CASE WHEN play_id >= 2 THEN concat('grass', play_id) END"),
         "home_score": F.expr("CASE play_id WHEN 3 THEN 7 END"),
+        "spread_line": F.expr("CASE play_id WHEN 1 THEN -0D WHEN 2 THEN 0D END"),
     })
     header = rollups.game_header(plays.union(plays)).collect()
     assert [(r.game_id, r.roof, r.surface, r.home_score, r.weather) for r in header] == [("g0", "", "grass2", 7, None)]
+    assert str(header[0].spread_line) == "-0.0"
 
 
 def test_tasks_for_distinct_plays_follow_their_number(spark):
