@@ -30,6 +30,7 @@ from marginline.functions.expressions import col
 
 POSITION = "_series_pos"
 _POS, _OFFSET, _CHUNK, _HALO = POSITION, "_block_offset", "_series_chunk", "_series_halo"
+_ROW, _PAST = "_series_row", "_series_past"
 
 
 def series_position(
@@ -95,8 +96,7 @@ def trailing_means(
     """Add every trailing mean in ``specs`` to ``df`` (one output row per input row).
 
     ``keep`` selects the input columns to carry (default: all). Values and weights are read
-    with NaN as NULL. All specs share one partitioning and ordering, so Spark evaluates
-    them in a single window operator per frame width.
+    with NaN as NULL. All specs share one window function, which gathers the rows before each row.
 
     With ``counted``, a boolean column, the means cover only the last ``n`` rows where it is true; the others get their
     means but never enter one.
@@ -122,29 +122,41 @@ def trailing_means(
     # keeps plan construction fast however many means are requested. Values and weights are read
     # with NaN as NULL.
     clean = {c: f"__v{i}" for i, c in enumerate(needed)}
-    unless = "" if counted is None else f"WHEN NOT coalesce({_q(counted)}, false) THEN NULL "
     cleaned = expanded.selectExpr(
-        "*", *[f"CASE {unless}WHEN NOT isnan(CAST({_q(c)} AS DOUBLE)) THEN CAST({_q(c)} AS DOUBLE) END AS {v}"
-               for c, v in clean.items()]
+        "*", *[f"CASE WHEN NOT isnan(CAST({_q(c)} AS DOUBLE)) THEN CAST({_q(c)} AS DOUBLE) END AS {v}" for c, v in clean.items()]
     )
+
+    # The numbers that a mean adds up: its values, or their products with the weights and the weights.
+    def terms(spec: Trailing) -> list[str]:
+        x = clean[spec.value]
+        return [x] if spec.weight is None else [f"{x} * {clean[spec.weight]}", clean[spec.weight]]
+
+    fields = {t: f"t{i}" for i, t in enumerate(dict.fromkeys(t for s in specs for t in terms(s)))}
+    row = f"struct({', '.join(f'{t} AS {name}' for t, name in fields.items())})"
+    if counted is not None:
+        row = f"CASE WHEN {_q(counted)} THEN {row} END"
     # Uncounted rows share the position of the next counted row, so their frames go by position and not by row.
     kind = "ROWS" if counted is None else "RANGE"
     partition = ", ".join(_q(c) for c in [*entity, _CHUNK])
+    frame = f"(PARTITION BY {partition} ORDER BY {_POS} {kind} BETWEEN {n_max} PRECEDING AND 1 PRECEDING)"
+    # The rows before each row are gathered once for all means. A window function per mean would go through them every time.
+    gathered = cleaned.selectExpr("*", f"{row} AS {_ROW}").selectExpr(
+        *[_q(c) for c in keep], _HALO, f"collect_list({_ROW}) OVER {frame} AS {_PAST}"
+    )
+    back = [f"get({_PAST}, size({_PAST}) - {k}) AS _back_{k}" for k in range(1, n_max + 1)]
+    past = gathered.filter(~F.col(_HALO)).selectExpr(*[_q(c) for c in keep], *back)
+
+    def total(term: str, n: int) -> str:
+        return f"_sum_{fields[term]}_{n}"
+
+    # A sum is NULL if a row or its number is missing.
+    sums = {total(t, s.n): " + ".join(["0D", *[f"_back_{k}.{fields[t]}" for k in range(s.n, 0, -1)]]) for s in specs for t in terms(s)}
+    summed = past.selectExpr(*[_q(c) for c in keep], *[f"{expr} AS {name}" for name, expr in sums.items()])
     outs = []
     for spec in specs:
-        frame = f"(PARTITION BY {partition} ORDER BY {_POS} {kind} BETWEEN {spec.n} PRECEDING AND 1 PRECEDING)"
-        x = clean[spec.value]
-        if spec.weight is None:
-            expr = f"CASE WHEN count({x}) OVER {frame} = {spec.n} THEN avg({x}) OVER {frame} END"
-        else:
-            k = clean[spec.weight]
-            expr = (
-                f"CASE WHEN count({x} * {k}) OVER {frame} = {spec.n} THEN try_divide(sum({x} * {k}) OVER {frame}, "
-                f"sum(CASE WHEN {x} * {k} IS NOT NULL THEN {k} END) OVER {frame}) END"
-            )
-        outs.append(f"{expr} AS {_q(spec.output)}")
-    result = cleaned.selectExpr(*[_q(c) for c in keep], _HALO, *outs).filter(~F.col(_HALO))
-    return result.drop(_HALO)
+        top, *weights = [total(t, spec.n) for t in terms(spec)]
+        outs.append(f"try_divide({top}, {weights[0] if weights else f'{spec.n}D'}) AS {_q(spec.output)}")
+    return summed.selectExpr(*[_q(c) for c in keep], *outs)
 
 
 def _q(name: str) -> str:

@@ -56,6 +56,15 @@ def test_chunked_equals_single_window(spark, chunk_rows):
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12, abs=1e-12)
 
 
+def test_means_share_one_window_function(spark, capsys):
+    df = make_rows(spark, n_hot=5)
+    functions = []
+    for specs in (SPECS[:1], SPECS):
+        trailing_means(df, ["team"], ["season", "week", "game_id"], specs).explain()
+        functions.append(capsys.readouterr().out.count("windowspecdefinition"))
+    assert functions[0] == functions[1]
+
+
 def test_changing_a_game_never_changes_earlier_rows(spark):
     df = make_rows(spark, n_hot=60)
     target = "g00030"
