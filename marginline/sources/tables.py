@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marginline.functions.expressions import first_non_null
 from marginline.sources.schema import SCHEMAS
 
-TASK_PLAYS = 1_250_000
+TASK_PLAYS = 300_000
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -44,6 +44,12 @@ def test_tasks_for_distinct_plays_follow_their_number(spark):
     assert dealt.count() == 800
 
 
+def test_no_task_gets_many_more_plays_than_its_share(spark):
+    plays = spark.range(30_000 * 100).selectExpr("concat('g', id % 30000) AS game_id", "id div 30000 AS play_id")
+    by_task = distinct_plays(plays).groupBy(F.spark_partition_id()).count()
+    assert by_task.agg(F.max("count")).first()[0] < 400_000
+
+
 def test_parts_of_seasons_do_not_meet_in_a_task(spark):
     plays = made_up_plays(spark)
     for file_rows, parts in ((100, 8), (50, 16)):
