@@ -27,15 +27,18 @@ from marginline.session import work_dir
 
 PERCENT = 75
 SHINGLE_WORDS = 5
-SKETCH = 1 << 20
-SKETCH_PARTS = 16
+SKETCH = 1 << 22  # the fewer shingles share a cell, the better rare ones are told from common ones
+SKETCH_PARTS = 256
+LEVELS = 8  # of a cell's count, for each doubling
+OCCURRENCES = np.exp2(np.arange(256) / LEVELS) - 1  # that a level stands for
 LONGEST_MATCH = 8
 COMPARE_COST = 50.0  # of one candidate, in prefix shingles
 GROUP_SHINGLES = 1 << 19  # of the sets that one task compares at a time
 SMALL_TABLE_ROWS = 1_000_000  # rows of a few numbers each
 TOKEN_BITS = 40
 CENTRES = 16
-FEWER = 8  # one in so many shingles pairs its documents before all do
+FEWER = 8  # one in so many shingles pairs its documents before all do,
+CROWD = 64  # if an unsettled document shares its shingles with more others than this, on average
 OUTLINE_WORDS = 16
 SHORT_LIST = 8  # owners of a shingle that are paired without comparing outlines
 
@@ -61,10 +64,13 @@ def outline(shingles: np.ndarray) -> np.ndarray:
 
 
 def count_sketch(texts: DataFrame) -> np.ndarray:
-    """How often shingles of each of ``SKETCH`` hash cells occur; an upper estimate for every shingle."""
+    """How often shingles of each of ``SKETCH`` hash cells occur; an upper estimate for every shingle.
+
+    Counts are given as levels, which take a byte each (see ``OCCURRENCES``).
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SKETCH, np.int64)
+        total = np.zeros(SKETCH, np.uint32)
         for batch in batches:
             raw, offsets = text_bytes(batch.column(0))
             for a, b in slices(offsets, 1 << 20):
@@ -75,24 +81,27 @@ def count_sketch(texts: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(parts)], ["part", "counts"])
 
     def add(part: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(c, np.int64) for b in batches for c in b.column("counts").to_pylist())
-        yield pa.RecordBatch.from_arrays([pa.array([part[0].as_py()], pa.int32()), pa.array([total.tobytes()])], ["part", "counts"])
+        total = np.zeros(SKETCH // SKETCH_PARTS, np.int64)
+        for batch in batches:
+            for counts in batch.column("counts"):
+                total += np.frombuffer(counts.as_buffer(), np.uint32)
+        level = np.minimum(np.rint(LEVELS * np.log2(total + 1)), 255).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array([part[0].as_py()], pa.int32()), pa.array([level.tobytes()])], ["part", "counts"])
 
     kind = "part int, counts binary"
     rows = texts.mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).collect()
     if not rows:
-        return np.zeros(SKETCH, np.int64)
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows, key=lambda r: r["part"])])
+        return np.zeros(SKETCH, np.uint8)
+    return np.concatenate([np.frombuffer(r["counts"], np.uint8) for r in sorted(rows, key=lambda r: r["part"])])
 
 
-def prefix(shingles: np.ndarray, excess: np.ndarray) -> tuple[np.ndarray, int]:
+def prefix(shingles: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, int]:
     """The shingles that this set is looked up by, and the number of matches that its prefix length stands for.
 
-    ``excess`` says how many other documents a shingle is expected in, per hash cell. A prefix that stands for ``m``
+    ``others`` says how many other documents each shingle is expected in. A prefix that stands for ``m``
     matches has ``m - 1`` shingles more than the shortest one. Similar sets share at least the lesser ``m`` of the two.
     """
     size = len(shingles)
-    others = excess[(shingles & np.uint64(SKETCH - 1)).astype(np.int64)]
     order = np.argsort(np.ceil(np.log2(others + 1)), kind="stable")
     least = -(-PERCENT * size // 100)
     shortest = size - least + 1
@@ -102,13 +111,14 @@ def prefix(shingles: np.ndarray, excess: np.ndarray) -> tuple[np.ndarray, int]:
     return shingles[order[: shortest + chosen - 1]], chosen
 
 
-def shared_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
+def shared_prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     """Two kinds of rows: ``doc`` (a: document, b: node, n: set size, rest: shingles after the prefix, outline) and
     ``token`` (a: shingle, b: node) for prefix shingles that several nodes have."""
-    typical = max(float(np.median(counts)), 1.0)
-    excess = np.maximum(counts / typical - 1, 0).astype(np.float32)
-    buckets = bucket_count(counts.sum() * (100 - PERCENT) / 100)
-    shared = docs.sparkSession.sparkContext.broadcast(excess)
+    cells = np.bincount(levels, minlength=256)
+    typical = max(float(OCCURRENCES[np.searchsorted(cells.cumsum(), SKETCH / 2)]), 1.0)
+    excess = np.maximum(OCCURRENCES / typical - 1, 0)
+    buckets = bucket_count(cells @ OCCURRENCES * (100 - PERCENT) / 100)
+    shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +126,8 @@ def shared_prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             for doc, shingles in zip(batch.column(0).to_pylist(), _sets(batch.column(1))):
                 size = len(shingles)
                 node = node_of(shingles)
-                first, matches = prefix(shingles, shared.value) if size else (shingles, 0)
+                others = excess[shared.value[(shingles & np.uint64(SKETCH - 1)).astype(np.int64)]]
+                first, matches = prefix(shingles, others) if size else (shingles, 0)
                 rows.append((doc, node, size, -(-PERCENT * size // 100) - matches, *outline(shingles)))
                 if size:
                     nodes.append(node)
@@ -286,19 +297,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = found.where("kind = 'doc'").select(F.col("a").alias("doc"), F.col("b").alias("node"), "n", "rest", "outline")
     nodes = members.where("n > 0").groupBy("node").agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("rest").alias("rest"), F.first("outline").alias("outline"))
     tokens = found.where("kind = 'token'").select(F.col("a").alias("token"), F.col("b").alias("node"))
-    roots = None
-    for turn in ("centres", "some", "all"):
-        if turn == "centres":
-            pairs = plausible(star_pairs(tokens), nodes, 0.5 / CENTRES)
-        elif turn == "some":
-            # Members of a large group share many shingles, so a few of these already join most of it.
-            some = open_tokens(tokens.where(F.pmod("token", F.lit(FEWER)) == 0), roots)
-            pairs = plausible(remaining_pairs(some, nodes), nodes, 0.5 / FEWER)
-        else:
-            pairs = plausible(remaining_pairs(open_tokens(tokens, roots), nodes), nodes)
-        links = similar_pairs(texts, pairs, nodes)
-        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links) if roots else links
-        roots = connected_components(known)
+
+    def joined(pairs: DataFrame, roots: DataFrame | None = None) -> DataFrame:
+        """The components after those of ``pairs`` that are similar have been linked, too."""
+        links = similar_pairs(texts, _stored(pairs, "pairs"), nodes)
+        known = links if roots is None else roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links)
+        return connected_components(known)
+
+    roots = joined(plausible(star_pairs(tokens), nodes, 0.5 / CENTRES))
+    unsettled = _stored(open_tokens(tokens, roots), "open")
+    if (unsettled.agg(F.avg("owners")).first()[0] or 0) > CROWD:
+        # Members of a large group share many shingles, so a few of these already join most of it.
+        some = remaining_pairs(unsettled.where(F.pmod("token", F.lit(FEWER)) == 0), nodes)
+        roots = joined(plausible(some, nodes, 0.5 / FEWER), roots)
+        unsettled = _stored(open_tokens(tokens, roots), "open")
+    roots = joined(plausible(remaining_pairs(unsettled, nodes), nodes), roots)
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.where("n > 0").groupBy("root").agg(F.min("doc").alias("component"))
     own = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marginline.llm import similar
@@ -57,3 +58,25 @@ def test_no_similar_pair_of_a_large_group_is_left_out(spark):
     distinct = set(doc.values())
     assert 0 < len(want) < 60 * 59 // 2
     assert {p for p in want if set(p) <= distinct} <= got
+
+
+def test_rare_shingles_are_told_apart_in_a_large_corpus(spark):
+    texts = spark.range(2000).selectExpr("concat_ws(' ', cast(sequence(id * 1000, id * 1000 + 999) as array<string>)) as text")
+    levels = similar.count_sketch(texts)
+    # Of two million different shingles, most have a cell of their own.
+    assert (levels == similar.LEVELS).sum() > 1_000_000
+
+
+@pytest.mark.parametrize("crowd", [0, similar.CROWD])
+def test_components_do_not_depend_on_the_number_of_turns(spark, monkeypatch, crowd):
+    monkeypatch.setattr(similar, "CROWD", crowd)
+    texts = variants(40)
+    sets = {d: shingles(t) for d, t in texts.items()}
+    want = {d: d for d in texts}
+    for _ in texts:
+        for a in texts:
+            for b in texts:
+                if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                    want[a] = min(want[a], want[b])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar.similar_documents(docs).collect()} == want
